@@ -122,6 +122,13 @@ def settings_history(settings: DataFrame, active_only: bool = False) -> DataFram
     return settings.select(F.row_number().over(w).cast("int").alias("position"), *cols, total.alias("total"))
 
 
+def lookup_holidays(holidays: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """Each distinct integer key with ``found`` and the holiday's columns."""
+    from gatehouse.operators.people import lookup_by_keys
+
+    return lookup_by_keys(holidays, keys, "id", ["holiday_date", "reason", "created_at"])
+
+
 # ---------------------------------------------------------------- jobs
 
 CHECK_DAY = "2026-10-15"
@@ -164,6 +171,13 @@ def settings_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return settings_history(Tables(spark, tables_dir).attendance_settings, active_only=False)
 
 
+def lookup_holidays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored holiday id and its neighbours, so gaps in the ids miss."""
+    hol = Tables(spark, tables_dir).attendance_holidays
+    keys = hol.select(F.explode(F.array(F.col("id"), F.col("id") + 1)).alias("key"))
+    return lookup_holidays(hol, keys)
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 MISSED_PUNCH_INS_SQL = """
@@ -207,3 +221,10 @@ SELECT CAST(row_number() OVER (ORDER BY updated_at DESC NULLS FIRST, id) AS INTE
        id, work_start_time, work_end_time, weekly_holidays, is_active, updated_at, count(*) OVER () AS total
 FROM attendance_settings
 """
+
+LOOKUP_HOLIDAYS_SQL = """
+WITH k AS (SELECT DISTINCT key FROM (SELECT id AS key FROM attendance_holidays UNION ALL
+                                     SELECT id + 1 FROM attendance_holidays))
+SELECT k.key, h.id IS NOT NULL AS found, h.holiday_date, h.reason, h.created_at
+FROM k LEFT JOIN attendance_holidays h ON h.id = k.key
+"""

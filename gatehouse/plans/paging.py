@@ -140,9 +140,16 @@ def ranked_page(df: DataFrame, order: list[Column], page: Page | None) -> DataFr
 
 
 def ranked_page_per_key(df: DataFrame, key: str, order: list[Column], page: Page) -> DataFrame:
-    """One page per value of ``key``, with per-key ``position`` and ``total``."""
-    w = Window.partitionBy(key).orderBy(*order)
-    ranked = df.withColumn("position", F.row_number().over(w).cast("bigint"))
-    rows = ranked.filter((F.col("position") <= page.last) & (F.col("position") >= page.first))
+    """One page per value of ``key``, with per-key ``position`` and ``total``.
+
+    Deep pages (beyond :data:`TOP_K_BOUND` rows) are cut from a distributed
+    per-key ranking instead, so no key's rows are sorted in one task.
+    """
     totals = df.groupBy(key).agg(F.count(F.lit(1)).alias("total"))
+    if page.last > TOP_K_BOUND:
+        ranked = rank_all(df, order, key=key)
+    else:
+        w = Window.partitionBy(key).orderBy(*order)
+        ranked = df.withColumn("position", F.row_number().over(w).cast("bigint"))
+    rows = ranked.filter((F.col("position") <= page.last) & (F.col("position") >= page.first))
     return rows.join(totals, key, "left")

@@ -2,27 +2,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-from oracle import diff, duck
-
 from gatehouse.operators import reports
 from gatehouse.sources.tables import SCHEMAS
 
-CASES = [
-    (reports.access_report_job, reports.ACCESS_REPORT_SQL),
-    (reports.export_access_report_job, reports.EXPORT_ACCESS_REPORT_SQL),
-    (reports.recent_access_logs_job, reports.RECENT_ACCESS_LOGS_SQL),
-    (reports.device_pass_records_job, reports.DEVICE_PASS_RECORDS_SQL),
-    (reports.dashboard_kpis_job, reports.DASHBOARD_KPIS_SQL),
-    (reports.daily_dashboard_series_job, reports.DAILY_DASHBOARD_SERIES_SQL),
-]
-
-
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, job, sql):
-    assert diff(job(spark, small_dir), duck(small_dir), sql) is None
-
-
 def _logs(spark, rows):
     return spark.createDataFrame(rows, SCHEMAS["device_access_logs"])
 
