@@ -10,7 +10,7 @@ devices table is then upserted with one outer join on ``sn``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions.ids import uuid_from
@@ -129,6 +129,32 @@ def refresh_device_status(devices: DataFrame, requests: DataFrame, now, timeout_
     return expire_devices(updated, now, timeout_s)
 
 
+def device_presence(beats: DataFrame, timeout_s: int = 10) -> DataFrame:
+    """Online and offline transitions from heartbeat instants ``(sn, received_at)``.
+
+    A session is a run of heartbeats each at most ``timeout_s`` after the
+    previous one. It goes online at its first heartbeat and offline at its
+    last plus ``timeout_s``, reported only when that instant is before the
+    latest heartbeat of the input. One device's heartbeats are bounded by time
+    (one every few seconds), not by fleet size, so a per-device window stays
+    small as the fleet grows.
+    """
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(timeout_s))
+    instants = beats.select("sn", "received_at").dropDuplicates()
+    w = Window.partitionBy("sn").orderBy("received_at")
+    marked = instants.withColumns({
+        "_prev": F.lag("received_at").over(w),
+        "_next": F.lead("received_at").over(w),
+    })
+    latest = instants.select(F.max("received_at")).scalar()
+    online = marked.filter(F.col("_prev").isNull() | (F.col("received_at") > F.col("_prev") + gap)).select(
+        "sn", F.lit("online").alias("state"), F.col("received_at").alias("at"))
+    ends = marked.filter(F.col("_next").isNull() | (F.col("_next") > F.col("received_at") + gap))
+    offline = ends.filter(F.col("received_at") + gap < latest).select(
+        "sn", F.lit("offline").alias("state"), (F.col("received_at") + gap).alias("at"))
+    return online.unionByName(offline)
+
+
 def write_devices(devices: DataFrame, path: str) -> None:
     devices.select(*DEVICE_COLUMNS).write.mode("overwrite").parquet(path)
 
@@ -235,3 +261,14 @@ SELECT id, sn, device_name, device_ip,
 FROM (SELECT *, coalesce(online_status = 1 AND last_connect_time < TIMESTAMP '{NOW}' - INTERVAL 10 SECOND, false) AS stale
       FROM up)
 """)
+
+DEVICE_PRESENCE_SQL = "WITH " + _BEATS + """,
+i AS (SELECT DISTINCT sn, received_at FROM beats),
+m AS (SELECT *, lag(received_at) OVER (PARTITION BY sn ORDER BY received_at) AS prev,
+                lead(received_at) OVER (PARTITION BY sn ORDER BY received_at) AS nxt FROM i),
+mx AS (SELECT max(received_at) AS latest FROM i)
+SELECT sn, 'online' AS state, received_at AS at FROM m WHERE prev IS NULL OR received_at > prev + INTERVAL 10 SECOND
+UNION ALL
+SELECT sn, 'offline', received_at + INTERVAL 10 SECOND FROM m, mx
+WHERE (nxt IS NULL OR nxt > received_at + INTERVAL 10 SECOND) AND received_at + INTERVAL 10 SECOND < mx.latest
+"""

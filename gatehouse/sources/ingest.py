@@ -62,11 +62,16 @@ def ingest_scans(requests: DataFrame) -> DataFrame:
     return scan_outcomes(pass_list_posts(requests)).select(*OUTCOME_COLUMNS)
 
 
-def accepted_log_rows(outcomes: DataFrame) -> DataFrame:
-    """Access-log rows for accepted scans, each with a new deterministic id."""
+def accepted_log_rows(outcomes: DataFrame, keep_request_id: bool = False) -> DataFrame:
+    """Access-log rows for accepted scans, each with a new deterministic id.
+
+    The id is derived from the request, so a re-run batch gives a scan the
+    same id; ``keep_request_id`` keeps the source request for lineage.
+    """
+    extra = ["request_id"] if keep_request_id else []
     return outcomes.filter(F.col("code") == 0).select(
         uuid_from("device_access_logs", F.col("request_id")).alias("id"),
-        "sn", "name", "user_id", "palm_type", "device_date_time", "created_at",
+        "sn", "name", "user_id", "palm_type", "device_date_time", "created_at", *extra,
     )
 
 
