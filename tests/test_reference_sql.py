@@ -17,7 +17,7 @@ MODULES = [
     "gatehouse.operators.reports", "gatehouse.operators.attendance", "gatehouse.operators.people",
     "gatehouse.operators.devices", "gatehouse.operators.groups", "gatehouse.operators.probes",
     "gatehouse.sources.ingest", "gatehouse.sources.conform", "gatehouse.sources.requests",
-    "gatehouse.sources.attachments", "gatehouse.operators.presence", "gatehouse.changes.settings",
+    "gatehouse.sources.attachments", "gatehouse.sources.payloads", "gatehouse.operators.presence", "gatehouse.changes.settings",
     "gatehouse.changes.holidays", "gatehouse.changes.users", "gatehouse.changes.devices",
     "gatehouse.changes.groups", "gatehouse.changes.deletes", "gatehouse.streaming.scans",
     "gatehouse.streaming.heartbeats", "gatehouse.streaming.dashboard", "gatehouse.streaming.attendance",
