@@ -486,3 +486,83 @@ def delete_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     outcomes, table = delete_groups(t.access_groups, t.api_requests)
     return _job(spark, "delete_groups", outcomes, access_groups=table)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+_OBJ = "(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)"
+_UUID = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
+_HM = "([01]?[0-9]|2[0-3]):([0-5][0-9])"
+_DAYS = "('Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun')"
+
+
+def _uuid_sql(namespace: str, key: str) -> str:
+    h = f"md5('{namespace}:' || {key})"
+    return (f"substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-4' || substr({h}, 14, 3) || '-8' || "
+            f"substr({h}, 18, 3) || '-' || substr({h}, 21, 12)")
+
+
+def _field(f: str) -> str:
+    return f"CASE WHEN {_OBJ} THEN body->>'$.{f}' END"
+
+
+ADD_MEMBERSHIPS_SQL = f"""
+WITH r0 AS (SELECT DISTINCT request_id, body FROM api_requests WHERE method = 'POST' AND path = '/api/group/members'),
+r1 AS (SELECT request_id, {_OBJ} AS ok, {_field('group_id')} AS g, {_field('user_id')} AS u FROM r0),
+r2 AS (SELECT r1.*, ok AND coalesce(regexp_full_match(g, '{_UUID}'), false) AND coalesce(regexp_full_match(u, '{_UUID}'), false) AS valid,
+              ag.id IS NOT NULL AS grp, dv.id IS NOT NULL AS dev,
+              EXISTS (SELECT 1 FROM users us WHERE us.id = r1.u) AS usr,
+              EXISTS (SELECT 1 FROM group_users m WHERE m.group_id = r1.g AND m.user_id = r1.u) AS member
+       FROM r1 LEFT JOIN access_groups ag ON ag.id = r1.g LEFT JOIN devices dv ON dv.id = ag.device_id),
+r3 AS (SELECT *, min(CASE WHEN valid AND grp AND dev AND usr AND NOT member THEN request_id END) OVER (PARTITION BY g, u) AS first
+       FROM r2),
+r4 AS (SELECT *, CASE WHEN NOT valid THEN 'invalid' WHEN NOT grp THEN 'group_not_found' WHEN NOT dev THEN 'no_device'
+                      WHEN NOT usr THEN 'user_not_found' WHEN request_id = first THEN 'added' ELSE 'already_member' END AS status
+       FROM r3)
+SELECT request_id, status, g AS group_id, u AS user_id,
+       CASE WHEN status = 'added' THEN {_uuid_sql('group_users', 'CAST(request_id AS VARCHAR)')} END AS id
+FROM r4
+"""
+
+LOAD_ACCESS_RULES_SQL = f"""
+WITH r0 AS (SELECT DISTINCT request_id, body FROM api_requests WHERE method = 'POST' AND path = '/api/group/rules'),
+r1 AS (SELECT request_id, {_OBJ} AS ok, {_field('rule_name')} AS rn, {_field('start_time')} AS st, {_field('end_time')} AS et,
+              {_field('group_id')} AS g, CASE WHEN {_OBJ} THEN json_type(body, '$.days') END AS dt,
+              CASE WHEN {_OBJ} AND json_type(body, '$.days') = 'ARRAY' THEN json_extract_string(body, '$.days[*]') END AS days
+       FROM r0),
+r2 AS (SELECT *, CASE
+         WHEN NOT ok OR NOT coalesce(rn <> '', false) OR NOT coalesce(regexp_full_match(st, '{_HM}'), false)
+              OR NOT coalesce(regexp_full_match(et, '{_HM}'), false) THEN 'invalid'
+         WHEN dt IS NOT NULL AND dt <> 'NULL' AND NOT (dt = 'ARRAY' AND len(days) > 0
+              AND len(list_filter(days, lambda d: coalesce(d NOT IN {_DAYS}, true))) = 0) THEN 'bad_days'
+         WHEN NOT EXISTS (SELECT 1 FROM access_groups ag WHERE ag.id = r1.g) THEN 'group_not_found'
+         ELSE 'created' END AS status FROM r1)
+SELECT request_id, status,
+       CASE WHEN status = 'bad_days' THEN list_filter(days, lambda d: coalesce(d NOT IN {_DAYS}, true)) END AS invalid_days,
+       CASE WHEN status = 'created' THEN {_uuid_sql('access_rules', 'CAST(request_id AS VARCHAR)')} END AS id
+FROM r2
+"""
+
+DELETE_GROUPS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, regexp_extract(split_part(path, '?', 1), '^/api/group/([^/?]+)$', 1) AS id
+           FROM api_requests WHERE method = 'DELETE' AND regexp_matches(split_part(path, '?', 1), '^/api/group/[^/?]+$')),
+f AS (SELECT r.*, min(CASE WHEN id IN (SELECT id FROM access_groups) THEN request_id END) OVER (PARTITION BY id) AS first FROM r)
+SELECT request_id, id, CASE WHEN request_id = first THEN 'deleted' ELSE 'not_found' END AS status FROM f
+"""
+
+DELETE_MEMBERSHIPS_SQL = """
+WITH k AS (SELECT DISTINCT id FROM group_users m
+           WHERE NOT EXISTS (SELECT 1 FROM access_groups g WHERE g.id = m.group_id)
+              OR NOT EXISTS (SELECT 1 FROM users u WHERE u.id = m.user_id))
+SELECT k.id, EXISTS (SELECT 1 FROM group_users m WHERE m.id = k.id) AS deleted FROM k
+"""
+
+DELETE_ACCESS_RULES_SQL = """
+WITH k AS (SELECT DISTINCT key FROM (
+  SELECT id AS key FROM access_rules r WHERE NOT EXISTS (SELECT 1 FROM access_groups g WHERE g.id = r.group_id)
+  UNION ALL
+  SELECT regexp_extract(split_part(path, '?', 1), '^/api/group/rules/([^/?]+)$', 1) FROM (
+    SELECT DISTINCT request_id, path FROM api_requests
+    WHERE method = 'DELETE' AND regexp_matches(split_part(path, '?', 1), '^/api/group/rules/[^/?]+$'))))
+SELECT key AS id, EXISTS (SELECT 1 FROM access_rules r WHERE r.id = k.key) AS deleted FROM k
+"""
