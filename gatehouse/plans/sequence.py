@@ -25,26 +25,33 @@ from pyspark.sql import types as T
 from gatehouse.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, jumps: int = 1) -> DataFrame:
     """``(node, component)`` for every node of an undirected edge list ``(a, b)``.
 
     Each round every node takes the smallest label among itself and its
-    neighbours; it stops when a round changes nothing.
+    neighbours, then follows its label's label (labels are node names), which
+    cuts the rounds a long chain needs. Each extra jump doubles the round's
+    plan, so one is the default. Each round is checkpointed
+    to the shared folder, which keeps the plan from growing round over round,
+    and carries the previous label so that "did anything change" is a scan of
+    that checkpoint. It stops when a round changes nothing.
     """
     checkpoint_root(edges.sparkSession)
     links = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).dropDuplicates().checkpoint(eager=True)
     labels = links.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node"))
-    labels = labels.checkpoint(eager=True)
     while True:
         offered = links.join(labels.select(F.col("node").alias("dst"), F.col("component").alias("_l")), "dst").groupBy(
             "src").agg(F.min("_l").alias("_l"))
-        nxt = labels.join(offered.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("component", F.coalesce("_l", "component")).alias("component")).checkpoint(eager=True)
-        changed = nxt.alias("n").join(labels.alias("o"), "node").filter(
-            F.col("n.component") != F.col("o.component")).limit(1).count()
-        labels = nxt
-        if changed == 0:
+        step = labels.join(offered.withColumnRenamed("src", "node"), "node", "left").select(
+            "node", F.col("component").alias("_before"), F.least("component", F.coalesce("_l", "component")).alias("component"))
+        for _ in range(jumps):
+            hop = step.select(F.col("node").alias("component"), F.col("component").alias("_next"))
+            step = step.join(hop, "component", "left").select(
+                "node", "_before", F.least("component", F.coalesce("_next", "component")).alias("component"))
+        nxt = step.checkpoint(eager=True)
+        labels = nxt.select("node", "component")
+        if nxt.filter(F.col("_before") != F.col("component")).limit(1).count() == 0:
             return labels
 
 
