@@ -18,15 +18,26 @@ from gatehouse.sources.requests import route_requests
 def path_requests(requests: DataFrame, method: str, prefix: str, suffix: str = "") -> DataFrame:
     """Requests whose path is ``prefix/<id>suffix``, with ``path_id`` as sent."""
     pattern = f"^{prefix}/([^/?]+){suffix}$"
-    df = route_requests(requests, method, path_pattern=pattern)
+    # The prefix test reaches the Parquet scan; the pattern then selects exactly.
+    df = route_requests(requests.filter(F.col("path").startswith(prefix + "/")), method, path_pattern=pattern)
     return df.withColumn("path_id", F.regexp_extract(F.regexp_replace("path", r"\?.*$", ""), pattern, 1))
 
 
 def first_wins(df: DataFrame, keys: list[str], eligible: Column, flag: str = "_first") -> DataFrame:
-    """Flag the eligible request with the lowest ``request_id`` per key."""
-    first = F.min(F.when(eligible, F.col("request_id"))).over(Window.partitionBy(*keys))
-    return df.withColumn(flag, F.coalesce(eligible & (F.col("request_id") == first), F.lit(False))).withColumn(
-        "_first_rid", first)
+    """Flag the eligible request with the lowest ``request_id`` per key.
+
+    The first id per key is a grouped ``min`` (pre-aggregated in each task),
+    joined back on the key, so a key that a third of all requests share does
+    not land in one task's window; adaptive execution can split that join.
+    """
+    tagged = df.drop("_first_rid").withColumn("_eligible", F.coalesce(eligible, F.lit(False)))
+    renamed = {k: f"_fk_{i}" for i, k in enumerate(keys)}
+    firsts = tagged.filter("_eligible").groupBy(*[F.col(k).alias(v) for k, v in renamed.items()]).agg(
+        F.min("request_id").alias("_first_rid"))
+    cond = [tagged[k].eqNullSafe(firsts[v]) for k, v in renamed.items()]
+    joined = tagged.join(firsts, cond, "left").drop(*renamed.values())
+    return joined.withColumn(flag, F.col("_eligible") & (F.col("request_id") == F.col("_first_rid"))).withColumn(
+        flag, F.coalesce(F.col(flag), F.lit(False))).drop("_eligible")
 
 
 def last_given(value: Column, given: Column, key: str, order: str = "request_id") -> Column:

@@ -71,7 +71,8 @@ def replay_components(requests: DataFrame, edges: DataFrame, fold: Callable[[pd.
         return fold(pdf.sort_values("request_id", kind="stable").reset_index(drop=True))
 
     ship_by_value()
-    return tagged.groupBy("component").applyInPandas(run, schema)
+    # Checkpointed so that the outcome rows and the table built from them reuse one replay.
+    return tagged.groupBy("component").applyInPandas(run, schema).checkpoint(eager=True)
 
 
 def ship_by_value() -> None:
