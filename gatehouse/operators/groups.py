@@ -119,10 +119,11 @@ def group_sync_list(devices: DataFrame, groups: DataFrame, members: DataFrame, u
     blank = resolved.filter(F.col("status") != "ok")
     if fallback_all:
         blank = blank.filter(F.col("status") == "unknown_device")
-        everyone = resolved.filter(F.col("status") == "no_group").select("sn")
-        fallback = users.select(F.col("user_id").alias("id"), "wiegand_flag", "admin_auth").join(
-            broadcast_if_small(everyone), how="cross").select("sn", F.lit("ok").alias("status"), "id", "wiegand_flag", "admin_auth")
-        ok = ok.unionByName(fallback)
+        # The group-less serials come from the request list, so the array is
+        # bounded by it; each users row is expanded by it where it lies.
+        serials = resolved.filter(F.col("status") == "no_group").select(F.sort_array(F.collect_set("sn"))).scalar()
+        fallback = users.select(F.col("user_id").alias("id"), "wiegand_flag", "admin_auth", F.explode(serials).alias("sn"))
+        ok = ok.unionByName(fallback.select("sn", F.lit("ok").alias("status"), "id", "wiegand_flag", "admin_auth"))
     none = blank.select("sn", "status", F.lit(None).cast("string").alias("id"),
                         F.lit(None).cast("int").alias("wiegand_flag"), F.lit(None).cast("int").alias("admin_auth"))
     return ok.unionByName(none)
