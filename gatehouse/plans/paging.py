@@ -91,14 +91,16 @@ def rank_all(df: DataFrame, order: list[Column], key: str | None = None, partiti
     recompute after a lost executor.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     mask = (1 << 33) - 1
     full = ([F.col(key).asc_nulls_first()] if key else []) + order
     checkpoint_root(spark)
     # Range bounds are sampled with a seed that changes per evaluation, so the
     # sorted partitions are checkpointed once: both branches below, and any
     # recomputation after a lost executor, then see the same layout.
-    sorted_parts = df.repartitionByRange(n, *full).sortWithinPartitions(*full).checkpoint(eager=True)
+    # Without a fixed count, adaptive execution may merge small neighbouring
+    # ranges, which keeps them in order; the checkpoint then fixes the layout.
+    ranged = df.repartitionByRange(partitions, *full) if partitions else df.repartitionByRange(*full)
+    sorted_parts = ranged.sortWithinPartitions(*full).checkpoint(eager=True)
     numbered = (
         sorted_parts
         .withColumn("_mid", F.monotonically_increasing_id())
