@@ -20,6 +20,7 @@ def build_session(
     master: str | None = None,
     shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
+    driver_memory: str | None = None,
 ) -> SparkSession:
     """Return a session configured for these jobs.
 
@@ -40,6 +41,9 @@ def build_session(
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        # Only takes effect when this call starts the JVM (local runs).
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     if checkpoint_dir and not checkpoint_root(spark, required=False):
         spark.conf.set(CHECKPOINT_KEY, checkpoint_dir)
