@@ -1,6 +1,6 @@
 """Scan ingestion: landed ``/v1/pass_list`` posts into the access log.
 
-Each request is validated against the scanner contract and given a code:
+Each request is validated against the scanner protocol and given a code:
 10000 for a body that is not an object or lacks a field, 30002 for a bad
 palm, an over-long value or an unreadable device time, 0 when accepted.
 Accepted scans are appended to the log partitioned by scan date (the device
