@@ -28,12 +28,21 @@ TABLES = ["devices", "users", "device_access_logs", "access_groups", "group_user
           "attendance_settings", "attendance_holidays", "purchase_order_files"]
 
 
-def replay_request_log(spark: SparkSession, t: Tables, checkpoint_each=True) -> dict[str, DataFrame]:
-    """The tables after every landed change request, one DataFrame per table."""
+def replay_request_log(spark: SparkSession, t: Tables, work_folder: str) -> dict[str, DataFrame]:
+    """The tables after every landed change request, one DataFrame per table.
+
+    Each intermediate table is written under ``work_folder`` and read back:
+    that cuts the lineage between steps and gives the next step's planner
+    the file statistics a checkpointed frame lacks (without them later steps
+    lose their broadcast joins and slow down step after step).
+    """
     req = t.api_requests
+    steps = iter(range(1_000))
 
     def cut(df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if checkpoint_each else df
+        path = f"{work_folder}/step_{next(steps):03d}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
 
     devices = upsert_devices(t.devices, latest_per_serial(heartbeat_events(heartbeat_posts(req)))).select(*DEVICE_COLUMNS)
     devices, _ = apply_status_reports(cut(devices), req)
@@ -84,7 +93,7 @@ def replay_request_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gatehouse.session import run_folder
 
     folder = run_folder(spark, "replay")
-    rebuilt = replay_request_log(spark, Tables(spark, tables_dir))
+    rebuilt = replay_request_log(spark, Tables(spark, tables_dir), f"{folder}/steps")
     counts = None
     for name in TABLES:
         rebuilt[name].write.mode("overwrite").parquet(f"{folder}/{name}")

@@ -369,3 +369,15 @@ def test_load_access_rules_replay(spark, scale):
     outcomes, _ = group_changes.load_access_rules(t.access_rules, t.access_groups, t.api_requests)
     got = sorted(((x.request_id, x.status, x.invalid_days) for x in outcomes.collect()), key=repr)
     assert got == sorted(expected, key=repr)
+
+
+def test_replay_rebuilds_every_table(spark, small_dir, out_dir):
+    from gatehouse.changes.replay import TABLES, replay_request_log
+    from gatehouse.sources.ingest import ingest_scans
+
+    t = Tables(spark, small_dir)
+    rebuilt = replay_request_log(spark, t, out_dir)
+    assert set(rebuilt) == set(TABLES)
+    accepted = ingest_scans(t.api_requests).filter("code = 0").count()
+    assert rebuilt["device_access_logs"].count() == t.device_access_logs.count() + accepted
+    assert rebuilt["devices"].select("sn").distinct().count() == rebuilt["devices"].count()
