@@ -18,8 +18,10 @@ _CODES[[0x20, *range(0x09, 0x0E)]] = 0
 
 
 def powers(n: int, base: int) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        return np.cumprod(np.concatenate([[1], np.full(max(n - 1, 0), base, np.uint64)]).astype(np.uint64))
+    """``base`` to the powers 0 to n - 1, modulo 2**64."""
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out)
 
 
 class PowerTable:
