@@ -8,10 +8,11 @@ Signatures are cut into bands; documents that share a band meet in its bucket.
 
 Documents with equal shingle sets are one class from the start. In a bucket,
 classes are first compared with one hub only, so a bucket of n classes gives n
-edges, not n * n. Each candidate is confirmed on the full shingle sets. A member
-that is not as similar to the hub may still be linked to another member, so
-members that are still in different components afterwards are compared with
-more hubs, and at last with all members outside their own component.
+edges, not n * n. The hub is the member that meets the most others over all its
+buckets: of edited copies that is their origin. Each candidate is confirmed on
+the full shingle sets. A member that is not similar enough to the hub may still
+be linked to another member, so those that are in different components
+afterwards are compared with all members outside their own.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.llm.common import map_arrow, read_text_table, text_blocks, written
@@ -30,8 +31,6 @@ from gatehouse.plans.sequence import connected_components
 # At a similarity of 0.8 a pair shares no band of 6 in 40 with a chance of 5 in a million.
 BANDS = 40
 ROWS = 6
-# Hubs that members still apart are compared with before they meet all others.
-MORE_HUBS = 16
 
 
 def densify(signature: np.ndarray, filled: np.ndarray) -> np.ndarray:
@@ -123,12 +122,14 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * common >= percent * both).select("a", "b"))
 
 
-def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members with their component, of the buckets that hold more than one component."""
+def _apart_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Distinct pairs that share a bucket but not a component."""
     labels = connected_components(links).withColumnRenamed("node", "a")
-    labelled = members.join(labels, "a", "left").withColumn("component", F.coalesce("component", "a"))
+    labelled = members.join(labels, "a", "left").select("bucket", "a", F.coalesce("component", "a").alias("component"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low < _high")
-    return written(labelled.join(mixed.select("bucket"), "bucket"), "minhash_apart")
+    apart = written(labelled.join(mixed.select("bucket"), "bucket"), "minhash_apart")
+    other = apart.select("bucket", F.col("a").alias("b"), F.col("component").alias("_other"))
+    return apart.join(other, "bucket").filter("a < b and component <> _other").select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS,
@@ -147,22 +148,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     linkable = all_sets.filter("n_shingles > 0 and doc_id is not null")
     classes = linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("a"), F.first("bands").alias("bands"))
     buckets = classes.select("a", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("a").alias("hub"), F.max("a").alias("_last")).filter("hub < _last")
-    members = written(buckets.join(shared.select("bucket", "hub"), "bucket"), "minhash_buckets")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    members = written(buckets.join(shared, "bucket"), "minhash_buckets")
     found = members.select(F.col("a").alias("doc_id")).distinct()
     sets = written(shingle_table(docs.join(found.withColumnRenamed("doc_id", id_col), id_col, "left_semi"), words, id_col, text_col)
                    .dropDuplicates(["doc_id"]), "minhash_sets")
 
-    stars = members.filter("hub < a").select(F.col("hub").alias("a"), F.col("a").alias("b")).distinct()
+    met = members.groupBy("a").agg(F.sum("size").alias("met"))
+    hubs = members.join(met, "a").groupBy("bucket").agg(F.max(F.struct("met", (-F.col("a")).alias("id"))).alias("top")).select("bucket", (-F.col("top.id")).alias("hub"))
+    stars = members.join(hubs, "bucket").filter("hub <> a").select(F.least("hub", "a").alias("a"), F.greatest("hub", "a").alias("b")).distinct()
     links = written(confirmed(stars, sets, percent), "minhash_links")
-
-    apart = _apart(members, links)
-    order = Window.partitionBy("bucket").orderBy(F.xxhash64("a", F.col("bucket") % 8), "a")
-    hubs = apart.withColumn("_place", F.row_number().over(order)).filter(F.col("_place") <= MORE_HUBS)
-    links = written(links.union(confirmed(_between(hubs, apart), sets, percent)), "minhash_links")
-
-    apart = _apart(apart.drop("component"), links)
-    links = written(links.union(confirmed(_between(apart, apart), sets, percent)), "minhash_links")
+    links = written(links.union(confirmed(_apart_pairs(members, links), sets, percent)), "minhash_links")
 
     components = connected_components(links).withColumnRenamed("node", "a")
     classes = linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("a")).join(components, "a", "left").select(
@@ -173,13 +169,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _between(hubs: DataFrame, members: DataFrame) -> DataFrame:
-    """Distinct pairs of a hub and a member of its bucket that are in different components."""
-    one = hubs.select("bucket", F.col("a").alias("_a"), F.col("component").alias("_component"))
-    return one.join(members, "bucket").filter("component <> _component").select(
-        F.least("a", "_a").alias("a"), F.greatest("a", "_a").alias("b")).distinct()
-
-
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that share at least 80 % of their two-word shingles, by component."""
     return near_duplicates(read_text_table(spark, tables_dir, "documents"), words=2)

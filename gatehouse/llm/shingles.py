@@ -43,11 +43,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_hashes(content: np.ndarray, offsets: np.ndarray, table: PowerTable) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words and, per text, where its words begin (one more entry closes the last)."""
+def word_hashes(content: np.ndarray, offsets: np.ndarray, table: PowerTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, the byte at which each begins and, per text, its first word (one more entry closes the last)."""
     n = len(content)
+    none = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return none
     codes = _CODES[content]
     inside = codes != 0
     begins = inside.copy()
@@ -56,11 +57,11 @@ def word_hashes(content: np.ndarray, offsets: np.ndarray, table: PowerTable) ->
     begins[heads] = inside[heads]
     at = np.flatnonzero(begins)
     if not len(at):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return none
     up, down = table.reach(n)
     weighted = codes.astype(np.uint64)
     weighted *= up[:n]
-    return mix(np.add.reduceat(weighted, at) * down[at]), np.searchsorted(at, offsets)
+    return mix(np.add.reduceat(weighted, at) * down[at]), at, np.searchsorted(at, offsets)
 
 
 def shingle_sets(content: np.ndarray, offsets: np.ndarray, words: int, table: PowerTable) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +70,7 @@ def shingle_sets(content: np.ndarray, offsets: np.ndarray, words: int, table: Po
     A text with fewer words has one shingle, its whole word sequence; a text
     without words has none.
     """
-    hashes, first = word_hashes(content, offsets, table)
+    hashes, _, first = word_hashes(content, offsets, table)
     counts = np.diff(first)
     if not len(hashes):
         return hashes, np.zeros(len(offsets), np.int64)
