@@ -16,7 +16,6 @@ from gatehouse.changes.common import first_wins, last_given, path_requests, writ
 from gatehouse.functions.ids import is_uuid, uuid_from
 from gatehouse.functions.text import non_empty
 from gatehouse.functions.times import HOUR_MINUTE, normalise_time
-from gatehouse.plans.joins import broadcast_if_small
 from gatehouse.plans.sequence import edge_frame, node, replay_components, request_node, value_or_none
 from gatehouse.sources.requests import (
     body_has, field_type, is_boolean_field, is_json_object, parse_body, route_requests,
@@ -71,7 +70,7 @@ def create_groups(groups: DataFrame, devices: DataFrame, requests: DataFrame) ->
     names = groups.select("group_name", F.lit(True).alias("name_stored")).dropDuplicates(["group_name"])
     held = groups.select("device_id", F.lit(True).alias("device_stored")).dropDuplicates(["device_id"])
     known = devices.select(F.col("id").alias("device_id"), F.lit(True).alias("device_known")).dropDuplicates()
-    r = r.join(names, "group_name", "left").join(held, "device_id", "left").join(broadcast_if_small(known), "device_id", "left")
+    r = r.join(names, "group_name", "left").join(held, "device_id", "left").join(known, "device_id", "left")
     r = r.fillna(False, ["name_stored", "device_stored", "device_known"])
     live = r.filter("valid")
     edges = (edge_frame(live, request_node(), node("name", "group_name"))
@@ -96,7 +95,7 @@ def add_memberships(members: DataFrame, copies: DataFrame, groups: DataFrame, de
     dev_sn = devices.select(F.col("id").alias("device_id"), F.col("sn").alias("device_sn"))
     who = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user"), "name", "wiegand_flag", "admin_auth")
     pairs = members.select("group_id", "user_id", F.lit(True).alias("_member")).dropDuplicates(["group_id", "user_id"])
-    r = (r.join(broadcast_if_small(group_dev), "group_id", "left").join(broadcast_if_small(dev_sn), "device_id", "left")
+    r = (r.join(group_dev, "group_id", "left").join(dev_sn, "device_id", "left")
          .join(who, "user_id", "left").join(pairs, ["group_id", "user_id"], "left"))
     eligible = F.col("_valid") & F.col("_group").isNotNull() & F.col("device_sn").isNotNull() & F.col("_user").isNotNull() \
         & F.col("_member").isNull()
@@ -222,7 +221,7 @@ def load_access_rules(rules: DataFrame, groups: DataFrame, requests: DataFrame)
     days_ok = F.coalesce(field_type(body, "days").startswith("ARRAY") & (F.size(days) > 0), F.lit(False)) & \
         F.coalesce(F.size(_days_check(days)) == 0, F.lit(False))
     known = groups.select(F.col("id").alias("group_id"), F.lit(True).alias("_group")).dropDuplicates()
-    r = r.withColumn("group_id", F.col("b.group_id")).join(broadcast_if_small(known), "group_id", "left")
+    r = r.withColumn("group_id", F.col("b.group_id")).join(known, "group_id", "left")
     status = (F.when(~F.col("body_ok") | ~_filled(F.col("b.rule_name")) | start.isNull() | end.isNull(), "invalid")
               .when(days_given & ~days_ok, "bad_days").when(F.col("_group").isNull(), "group_not_found")
               .otherwise("created"))
@@ -259,7 +258,7 @@ def patch_access_rules(rules: DataFrame, groups: DataFrame, requests: DataFrame)
     bad_days = given["days"] & F.coalesce(F.size(days) > 0, F.lit(False)) & F.coalesce(F.size(_days_check(days)) > 0, F.lit(False))
     known = groups.select(F.col("id").alias("_gid"), F.lit(True).alias("_group")).dropDuplicates()
     here = rules.select("id", F.lit(True).alias("_found"))
-    reqs = reqs.join(here, "id", "left").join(broadcast_if_small(known), F.col("b.group_id") == F.col("_gid"), "left")
+    reqs = reqs.join(here, "id", "left").join(known, F.col("b.group_id") == F.col("_gid"), "left")
     status = (F.when(F.col("_found").isNull(), "not_found")
               .when(~F.col("body_ok") | ~any_given | only_group | bad_time, "invalid")
               .when(bad_days, "bad_days")
@@ -281,7 +280,7 @@ def patch_access_rules(rules: DataFrame, groups: DataFrame, requests: DataFrame)
     after["updated_at"] = F.when(F.col("_updated").isNotNull(), F.col("_updated.v")).otherwise(F.col("updated_at_0"))
     found = F.col("status") != "not_found"
     shaped = reqs.select("request_id", "id", "status", *[F.when(found, c).alias(n) for n, c in after.items()])
-    names = broadcast_if_small(groups.select(F.col("id").alias("group_id"), "group_name").dropDuplicates(["group_id"]))
+    names = groups.select(F.col("id").alias("group_id"), "group_name").dropDuplicates(["group_id"])
     outcomes = shaped.join(names, "group_id", "left").select(
         "request_id", "id", "status", "group_id", "group_name", "rule_name", "days", "start_time", "end_time",
         "allow_cross_midnight", "is_active", "updated_at")
@@ -359,20 +358,21 @@ def patch_groups(groups: DataFrame, devices: DataFrame, requests: DataFrame) ->
     reqs = path_requests(requests, "PUT", "/api/group").withColumnRenamed("path_id", "id")
     body = F.col("body")
     ok = is_json_object(body)
-    name = F.get_json_object(body, "$.group_name")
-    desc = F.get_json_object(body, "$.description")
+    strip = lambda c: F.regexp_replace(c, r"^[\s\u00a0\ufeff]+|[\s\u00a0\ufeff]+$", "")
+    name = strip(F.get_json_object(body, "$.group_name"))
+    desc = strip(F.get_json_object(body, "$.description"))
     device = F.get_json_object(body, "$.device_id")
     set_name = ok & name.isNotNull()
     set_desc = ok & body_has(body, "description")
     set_active = ok & is_boolean_field(body, "is_active")
     set_device = ok & device.isNotNull()
-    empty_desc = F.coalesce(F.trim(desc) == "", F.lit(True))
+    empty_desc = F.coalesce(desc == "", F.lit(True))
     only_empty_desc = set_desc & empty_desc & ~set_name & ~set_active & ~set_device
-    invalid = ~(set_name | set_desc | set_active | set_device) | only_empty_desc | (set_name & (F.trim(name) == ""))
+    invalid = ~(set_name | set_desc | set_active | set_device) | only_empty_desc | (set_name & (name == ""))
     reqs = reqs.select(
         "request_id", "id", "received_at", ok.alias("ok"), invalid.alias("invalid"),
-        set_name.alias("set_name"), F.trim(name).alias("new_name"), set_desc.alias("set_description"),
-        F.when(F.trim(desc) != "", F.trim(desc)).alias("new_description"), set_active.alias("set_active"),
+        set_name.alias("set_name"), name.alias("new_name"), set_desc.alias("set_description"),
+        F.when(desc != "", desc).alias("new_description"), set_active.alias("set_active"),
         F.get_json_object(body, "$.is_active").try_cast("boolean").alias("new_active"),
         set_device.alias("set_device"), device.alias("new_device"))
     rows = groups.select("id", *[F.col(f).alias(f"init_{f}") for f in
@@ -385,7 +385,7 @@ def patch_groups(groups: DataFrame, devices: DataFrame, requests: DataFrame) ->
     reqs = reqs.join(untouched.select(F.col("device_id").alias("new_device"), F.lit(True).alias("device_static"))
                      .dropDuplicates(), "new_device", "left")
     known = devices.select(F.col("id").alias("new_device"), F.lit(True).alias("device_known")).dropDuplicates()
-    reqs = reqs.join(broadcast_if_small(known), "new_device", "left").fillna(False, ["name_static", "device_static",
+    reqs = reqs.join(known, "new_device", "left").fillna(False, ["name_static", "device_static",
                                                                                     "device_known"])
     edges = (edge_frame(reqs, request_node(), node("g", "id"))
              .unionByName(edge_frame(reqs.filter("set_name"), request_node(), node("name", "new_name")))
@@ -467,12 +467,11 @@ def patch_access_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delete_access_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean up rules whose group no longer exists, plus the ids logged delete calls named."""
+    """Clean up rules whose group no longer exists; logged delete calls reached no route and change nothing."""
     t = Tables(spark, tables_dir)
     dangling = t.access_rules.join(t.access_groups.select(F.col("id").alias("group_id")), "group_id", "left_anti").select(
         F.col("id").alias("key"))
-    asked = path_requests(t.api_requests, "DELETE", "/api/group/rules").select(F.col("path_id").alias("key"))
-    outcomes, table = delete_access_rules(t.access_rules, dangling.unionByName(asked))
+    outcomes, table = delete_access_rules(t.access_rules, dangling)
     return _job(spark, "delete_access_rules", outcomes, access_rules=table)
 
 
@@ -558,11 +557,6 @@ SELECT k.id, EXISTS (SELECT 1 FROM group_users m WHERE m.id = k.id) AS deleted F
 """
 
 DELETE_ACCESS_RULES_SQL = """
-WITH k AS (SELECT DISTINCT key FROM (
-  SELECT id AS key FROM access_rules r WHERE NOT EXISTS (SELECT 1 FROM access_groups g WHERE g.id = r.group_id)
-  UNION ALL
-  SELECT regexp_extract(split_part(path, '?', 1), '^/api/group/rules/([^/?]+)$', 1) FROM (
-    SELECT DISTINCT request_id, path FROM api_requests
-    WHERE method = 'DELETE' AND regexp_matches(split_part(path, '?', 1), '^/api/group/rules/[^/?]+$'))))
+WITH k AS (SELECT DISTINCT id AS key FROM access_rules r WHERE NOT EXISTS (SELECT 1 FROM access_groups g WHERE g.id = r.group_id))
 SELECT key AS id, EXISTS (SELECT 1 FROM access_rules r WHERE r.id = k.key) AS deleted FROM k
 """

@@ -27,7 +27,7 @@ def add_settings(settings: DataFrame, requests: DataFrame) -> DataFrame:
     end = normalise_time(F.col("b.work_end_time"), HOUR_MINUTE_SECOND)
     holidays_type = field_type(F.col("body"), "weekly_holidays")
     int_array = F.coalesce(holidays_type.isin("ARRAY<BIGINT>", "ARRAY<VOID>"), F.lit(False)) & F.coalesce(
-        F.forall("b.weekly_holidays", lambda x: x.rlike(r"^-?[0-9]{1,9}\z")), F.lit(False))
+        F.forall("b.weekly_holidays", lambda x: x.rlike(r"^-?[0-9]+\z") & x.try_cast("int").isNotNull()), F.lit(False))
     accepted = parsed.filter(F.col("body_ok") & start.isNotNull() & end.isNotNull() & int_array).select(
         "request_id", start.alias("work_start_time"), end.alias("work_end_time"),
         F.transform("b.weekly_holidays", lambda x: x.cast("int")).alias("weekly_holidays"),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from gatehouse.changes.common import first_wins, last_given, path_requests, written
 from gatehouse.functions.ids import uuid_from
 from gatehouse.functions.text import non_empty
-from gatehouse.plans.joins import broadcast_if_small
 from gatehouse.sources.requests import body_has, is_json_object, parse_body, query_param, route_requests
 from gatehouse.sources.tables import SCHEMAS, Tables
 
@@ -92,7 +91,7 @@ def replicate_enrolments(users: DataFrame, devices: DataFrame, requests: DataFra
     r = r.join(src, "source", "left")
     rows = r.select("*", F.posexplode_outer(F.when(F.col("_list"), F.col("ids"))).alias("_pos", "device_id"))
     rows = rows.withColumn("position", F.when(F.col("_list"), F.col("_pos") + 1).otherwise(F.lit(0)).cast("int"))
-    devs = broadcast_if_small(devices.select(F.col("id").alias("device_id"), F.col("sn").alias("device_sn")))
+    devs = devices.select(F.col("id").alias("device_id"), F.col("sn").alias("device_sn"))
     rows = rows.join(devs, "device_id", "left")
     per_request = Window.partitionBy("request_id")
     unknown = F.max(F.when(F.col("_list") & F.col("device_sn").isNull(), 1).otherwise(0)).over(per_request) > 0

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 
 def version_part(version: Column, index: int) -> Column:
-    """Part ``index`` (0-based) as a decimal, NULL when it is not a number."""
+    """Part ``index`` (0-based), NULL when it is not a number.
+
+    A number is its count of digits without leading zeros, then those digits:
+    they compare as numbers do, whatever their length.
+    """
     part = F.coalesce(F.get(F.split(version, r"\."), index), F.lit("0"))
-    return (
-        F.when(part == "", F.lit(0).cast("decimal(38,0)"))
-        .when(part.rlike(r"^[0-9]{1,38}\z"), part.cast("decimal(38,0)"))
-    )
+    digits = F.regexp_replace(part, "^0+", "")
+    return F.when(part.rlike(r"^[0-9]*\z"), F.struct(F.length(digits).alias("size"), digits.alias("digits")))
 
 
 def is_newer(target: Column, current: Column) -> Column:

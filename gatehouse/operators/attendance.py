@@ -86,9 +86,9 @@ def missed_punch_outbox(missed: DataFrame, day) -> DataFrame:
     )
 
 
-def write_outbox(outbox: DataFrame, path: str) -> None:
-    """Replace only the partitions of the days present in ``outbox``."""
-    (outbox.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+def write_outbox(outbox: DataFrame, path: str, day) -> None:
+    """Replace the day's rows, if only by none; other days stay as they are."""
+    outbox.drop("day").write.mode("overwrite").parquet(f"{path.rstrip('/')}/day={_day(day)}")
 
 
 def active_settings(settings: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def missed_punch_outbox_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     outbox = missed_punch_outbox(missed_punch_ins(t.users, t.device_access_logs, CHECK_DAY, CHECK_START), CHECK_DAY)
     path = run_folder(spark, "outbox")
-    write_outbox(outbox, path)
+    write_outbox(outbox, path, CHECK_DAY)
     return read_outbox_day(spark, path, CHECK_DAY)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gatehouse.functions.text import search_any, where
 from gatehouse.functions.versions import is_newer
 from gatehouse.operators.people import lookup_by_keys
-from gatehouse.plans.joins import broadcast_if_small
 from gatehouse.plans.paging import clamp_page, order_by, ranked_page
 from gatehouse.sources.tables import Tables
 
@@ -41,7 +40,7 @@ def upgrade_decision(target: F.Column, current: F.Column, url: F.Column) -> tupl
 
 def fleet_firmware_plan(devices: DataFrame, system_info: DataFrame) -> DataFrame:
     """Per device: stored version (NULL read as 1.0.0), its target, and whether to upgrade."""
-    targets = broadcast_if_small(system_info.select("sn", F.col("latest_firmware_version").alias("target"), "firmware_url"))
+    targets = system_info.select("sn", F.col("latest_firmware_version").alias("target"), "firmware_url")
     joined = devices.select("sn", F.coalesce("firmware_version", F.lit(DEFAULT_FIRMWARE)).alias("current")).join(
         targets, "sn", "left"
     )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from gatehouse.functions.arrays import sort_structs
 from gatehouse.functions.text import equals_if_given, search_any, where
 from gatehouse.operators.people import lookup_by_keys
-from gatehouse.plans.joins import broadcast_if_small
 from gatehouse.plans.paging import clamp_page, order_by, ranked_page, ranked_page_per_key
 from gatehouse.sources.tables import Tables
 
@@ -37,7 +36,7 @@ def search_groups(groups: DataFrame, search=None, is_active=None, page=None, lim
 def search_access_rules(rules: DataFrame, groups: DataFrame, search=None, is_active=None, page=None, limit=None,
                         sort_by=None, order=None) -> DataFrame:
     """Rules with their group's name, active group or not."""
-    names = broadcast_if_small(groups.select(F.col("id").alias("group_id"), "group_name"))
+    names = groups.select(F.col("id").alias("group_id"), "group_name")
     joined = rules.join(names, "group_id", "left").select(*RULE_COLUMNS)
     rows = where(joined, [
         search_any(["rule_name", "group_name"], search),
@@ -51,8 +50,7 @@ def search_access_rules(rules: DataFrame, groups: DataFrame, search=None, is_act
 def group_members(members: DataFrame, groups: DataFrame, users: DataFrame, search=None, group_id=None, role=None,
                   is_allowed=None, page=None, limit=None, sort_by=None, order=None) -> DataFrame:
     """Memberships with group and user names; members of inactive groups are kept."""
-    active = broadcast_if_small(
-        groups.filter(F.col("is_active")).select(F.col("id").alias("group_id"), "group_name"))
+    active = groups.filter(F.col("is_active")).select(F.col("id").alias("group_id"), "group_name")
     people = users.select(F.col("id").alias("user_id"), "name", "email", "role")
     joined = (members.select("id", "group_id", "user_id", "is_allowed", "created_at")
               .join(active, "group_id", "left").join(people, "user_id", "left"))
@@ -69,9 +67,9 @@ def group_members(members: DataFrame, groups: DataFrame, users: DataFrame, searc
 def group_devices(groups: DataFrame, devices: DataFrame, ids: DataFrame | None) -> DataFrame:
     """Each requested group with the device it controls, ``[]`` when missing."""
     chosen = groups.select(*GROUP_COLUMNS)
-    if ids is not None:
+    if ids is not None and not ids.isEmpty():
         chosen = chosen.join(ids.select(F.col("key").alias("id")).dropDuplicates(), "id", "left_semi")
-    devs = broadcast_if_small(devices.select(F.col("id").alias("device_id"), "device_name", "sn", "device_ip", "online_status"))
+    devs = devices.select(F.col("id").alias("device_id"), "device_name", "sn", "device_ip", "online_status")
     element = F.struct("device_id", "device_name", "sn", "device_ip", "online_status")
     # Keep a key that is never NULL so every group survives the aggregation.
     per_group = chosen.select("id", "device_id").join(devs, "device_id").groupBy("id").agg(
@@ -91,7 +89,7 @@ def device_groups(devices: DataFrame, groups: DataFrame, sns: DataFrame) -> Data
     wanted = sns.select("sn").dropDuplicates()
     devs = devices.select(F.col("id").alias("device_id"), "sn")
     first_group = groups.filter(F.col("device_id").isNotNull()).groupBy("device_id").agg(F.min("id").alias("group_id"))
-    found = wanted.join(broadcast_if_small(devs), "sn", "left").join(broadcast_if_small(first_group), "device_id", "left")
+    found = wanted.join(devs, "sn", "left").join(first_group, "device_id", "left")
     status = (F.when(F.col("device_id").isNull(), "unknown_device")
               .when(F.col("group_id").isNull(), "no_group").otherwise("ok"))
     return found.select("sn", "device_id", "group_id", status.alias("status"))
@@ -99,7 +97,7 @@ def device_groups(devices: DataFrame, groups: DataFrame, sns: DataFrame) -> Data
 
 def _members_of(resolved: DataFrame, members: DataFrame, users: DataFrame, user_cols: list[str]) -> DataFrame:
     ok = resolved.filter(F.col("status") == "ok").select("sn", "group_id")
-    ms = members.select("group_id", F.col("user_id").alias("uid")).join(broadcast_if_small(ok), "group_id")
+    ms = members.select("group_id", F.col("user_id").alias("uid")).join(ok, "group_id")
     us = users.select(F.col("id").alias("uid"), *user_cols)
     return ms.join(us, "uid")
 

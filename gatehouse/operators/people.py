@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.arrays import sort_structs
 from gatehouse.functions.text import equals_if_given, search_any, where
-from gatehouse.plans.joins import broadcast_if_small
 from gatehouse.plans.paging import clamp_page, order_by, ranked_page, ranked_page_per_key
 from gatehouse.sources.tables import Tables
 
@@ -48,7 +47,7 @@ def user_group_rollup(users: DataFrame, members: DataFrame, groups: DataFrame, s
     mine = members.select(F.col("id").alias("membership_id"), "group_id", F.col("user_id").alias("id")).join(
         F.broadcast(ids), "id", "left_semi"
     )
-    names = broadcast_if_small(groups.select(F.col("id").alias("group_id"), "group_name", F.lit(True).alias("_exists")))
+    names = groups.select(F.col("id").alias("group_id"), "group_name", F.lit(True).alias("_exists"))
     joined = mine.join(names, "group_id", "left")
     element = F.struct(
         F.col("membership_id").alias("group_id"), F.col("group_id").alias("common_group"), F.col("group_name").alias("group_name"),
@@ -102,7 +101,7 @@ def device_enrolments(devices: DataFrame, users: DataFrame, device_ids: DataFram
     rows = where(users.select("id", "name", "email", "user_id", "role", "sn", "created_at"), [
         search_any(["name", "email", "user_id"], search), equals_if_given("role", role),
     ])
-    joined = rows.join(broadcast_if_small(devs), "sn")
+    joined = rows.join(devs, "sn")
     order = [F.col("created_at").desc_nulls_first(), F.col("id").asc()]
     paged = ranked_page_per_key(joined, "device_id", order, clamp_page(page, limit, 10))
     return paged.select("device_id", "position", "total", "id", "name", "email", "user_id", "role", "sn",
@@ -112,14 +111,14 @@ def device_enrolments(devices: DataFrame, users: DataFrame, device_ids: DataFram
 def device_sync_list(users: DataFrame, sns: DataFrame) -> DataFrame:
     """Badges and permission flags enrolled on each requested scanner."""
     wanted = sns.select("sn").dropDuplicates()
-    return users.join(broadcast_if_small(wanted), "sn", "left_semi").select(
+    return users.join(wanted, "sn", "left_semi").select(
         "sn", F.col("user_id").alias("id"), "wiegand_flag", "admin_auth"
     )
 
 
 def lookup_by_keys(table: DataFrame, keys: DataFrame | None, key_col: str, columns: list[str]) -> DataFrame:
     """Each distinct key with ``found`` and the row's columns; all rows without keys."""
-    if keys is None:
+    if keys is None or keys.isEmpty():
         return table.select(F.col(key_col).alias("key"), F.lit(True).alias("found"), *columns)
     wanted = keys.select("key").dropDuplicates()
     right = table.select(F.col(key_col).alias("key"), F.lit(True).alias("_hit"), *columns)

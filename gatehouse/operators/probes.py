@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.text import non_empty
 from gatehouse.operators.devices import upgrade_decision
-from gatehouse.plans.joins import broadcast_if_small
 from gatehouse.sources.requests import parse_body, route_requests
 from gatehouse.sources.tables import Tables
 
@@ -35,7 +34,7 @@ def check_registration(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Whether each probed badge is enrolled on the probed device."""
     probes = _probe_requests(requests, "/v1/check_registration", "POST /v1/check_registration", ["sn", "id"])
     asked = probes.filter("_complete").select("sn", "id").dropDuplicates()
-    enrolled = users.select("sn", F.col("user_id").alias("id")).join(broadcast_if_small(asked), ["sn", "id"], "left_semi")
+    enrolled = users.select("sn", F.col("user_id").alias("id")).join(asked, ["sn", "id"], "left_semi")
     hits = enrolled.dropDuplicates().withColumn("_hit", F.lit(True))
     joined = probes.join(hits, ["sn", "id"], "left")
     code = F.when(F.col("_complete"), F.lit(0)).otherwise(F.lit(MISSING_FIELDS))
@@ -50,7 +49,7 @@ def palm_images(requests: DataFrame, users: DataFrame) -> DataFrame:
     probes = _probe_requests(requests, "/v1/query_images", "POST /v1/query_images", ["sn", "id"])
     asked = probes.filter("_complete").select("sn", "id").dropDuplicates()
     rows = users.select("sn", F.col("user_id").alias("id"), F.col("id").alias("_row"), "created_at", "name",
-                        "image_left", "image_right").join(broadcast_if_small(asked), ["sn", "id"], "left_semi")
+                        "image_left", "image_right").join(asked, ["sn", "id"], "left_semi")
     w = Window.partitionBy("sn", "id").orderBy(F.col("created_at").asc_nulls_last(), F.col("_row").asc())
     first = rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select(
         "sn", "id", "name", "image_left", "image_right", F.lit(True).alias("_hit"))
@@ -68,7 +67,7 @@ def palm_images(requests: DataFrame, users: DataFrame) -> DataFrame:
 def firmware_upgrade_plan(requests: DataFrame, system_info: DataFrame) -> DataFrame:
     """Whether each reporting scanner should upgrade, and from where."""
     probes = _probe_requests(requests, "/v1/firmware_upgrade", "POST /v1/firmware_upgrade", ["sn", "version"])
-    targets = broadcast_if_small(system_info.select("sn", F.col("latest_firmware_version").alias("_target"), "firmware_url"))
+    targets = system_info.select("sn", F.col("latest_firmware_version").alias("_target"), "firmware_url")
     joined = probes.join(targets, "sn", "left")
     need, url = upgrade_decision(F.col("_target"), F.col("version"), F.col("firmware_url"))
     ok = F.col("_complete")
@@ -81,7 +80,7 @@ def firmware_upgrade_plan(requests: DataFrame, system_info: DataFrame) -> DataFr
 def resolve_import_urls(requests: DataFrame, system_info: DataFrame) -> DataFrame:
     """Each scanner's batch-import file URL, or the fallback URL."""
     probes = _probe_requests(requests, "/v1/query_batch_import_path", "POST /v1/query_batch_import_path", ["sn"])
-    urls = broadcast_if_small(system_info.select("sn", "batch_import_url"))
+    urls = system_info.select("sn", "batch_import_url")
     joined = probes.join(urls, "sn", "left")
     ok = F.col("_complete")
     return joined.select(

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.text import contains_ci, equals_if_given, where
 from gatehouse.functions.times import date_literal, ts_literal
-from gatehouse.plans.joins import broadcast_if_small
 from gatehouse.plans.paging import Page, clamp_page, order_by, rank_all, ranked_page
 from gatehouse.sources.tables import Tables
 
@@ -49,7 +48,7 @@ def access_report_rows(logs: DataFrame, devices: DataFrame, sn=None, name=None,
     if lo is not None and hi is not None:
         conds.append(F.col("device_date_time").between(ts_literal(lo), ts_literal(hi)))
     matched = where(logs.select(*LOG_COLUMNS), conds)
-    names = broadcast_if_small(devices.select("sn", "device_name"))
+    names = devices.select("sn", "device_name")
     return matched.join(names, "sn", "left")
 
 
@@ -116,10 +115,10 @@ def device_pass_records(logs: DataFrame, sns: DataFrame) -> DataFrame:
     are sorted by several tasks instead of one.
     """
     wanted = sns.select("sn").dropDuplicates(["sn"])
-    scans = logs.select(*LOG_COLUMNS).join(broadcast_if_small(wanted), "sn", "left_semi")
+    scans = logs.select(*LOG_COLUMNS).join(wanted, "sn", "left_semi")
     ranked = rank_all(scans, [F.col("device_date_time").desc_nulls_first(), F.col("id").asc()], key="sn")
     counts = scans.groupBy("sn").agg(F.count(F.lit(1)).alias("count"))
-    return ranked.join(broadcast_if_small(counts), "sn").select(
+    return ranked.join(counts, "sn").select(
         "sn", "position", "id", "name", "user_id", "palm_type", "device_date_time", "created_at", "count"
     )
 

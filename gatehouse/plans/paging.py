@@ -24,7 +24,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatehouse.plans.joins import broadcast_if_small
 from gatehouse.session import checkpoint_root
 
 # Beyond this many rows before a page's end, a page is cut from a full
@@ -114,8 +113,8 @@ def rank_all(df: DataFrame, order: list[Column], key: str | None = None, partiti
     if key:
         runs = runs.withColumnRenamed(key, "_run_key")
         cond = (numbered["_part"] == runs["_part"]) & numbered[key].eqNullSafe(runs["_run_key"])
-        # Runs number at most partitions + distinct keys; checked before broadcast.
-        joined = numbered.join(broadcast_if_small(runs), cond).drop(runs["_part"]).drop("_run_key")
+        # Runs number at most partitions + distinct keys.
+        joined = numbered.join(runs, cond).drop(runs["_part"]).drop("_run_key")
     else:
         # One row per partition: bounded by the partition count.
         joined = numbered.join(F.broadcast(runs), "_part")

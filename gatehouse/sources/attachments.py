@@ -50,7 +50,7 @@ def catalog_attachments(requests: DataFrame) -> DataFrame:
                             files.alias("_files"), reason.alias("reason"))
     exploded = checked.select("*", F.posexplode_outer("_files").alias("_pos", "f"))
     ok = F.col("reason").isNull()
-    position = F.when(F.col("f").isNull(), F.lit(0)).otherwise(F.col("_pos") + 1).cast("int")
+    position = F.when(F.col("_pos").isNull(), F.lit(0)).otherwise(F.col("_pos") + 1).cast("int")
     remarks = F.when(F.col("f.field") == "pro_pic", F.lit(PROFILE_REMARK)).otherwise(
         F.when(F.col("_remarks") != "", F.col("_remarks")))
     return exploded.select(

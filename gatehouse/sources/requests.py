@@ -65,8 +65,13 @@ BODY_SCHEMAS: dict[str, T.StructType] = {
 
 
 def is_json_object(body: Column) -> Column:
-    """True when ``body`` parses as one JSON object (NULL bodies are not)."""
-    return F.coalesce(F.json_object_keys(body).isNotNull() & F.rtrim(body).endswith("}"), F.lit(False))
+    """True when ``body`` parses as one JSON object (NULL bodies are not).
+
+    The parser stops at the object's end; set between two fields of another
+    object, a body with anything but white space after it gives other keys.
+    """
+    inside = F.json_object_keys(F.concat(F.lit('{"k":'), body, F.lit(',"z":0}')))
+    return F.coalesce(F.json_object_keys(body).isNotNull() & (inside == F.array(F.lit("k"), F.lit("z"))), F.lit(False))
 
 
 def body_has(body: Column, field: str) -> Column:
@@ -106,7 +111,7 @@ def path_id(path: Column) -> Column:
 
 def query_param(path: Column, name: str) -> Column:
     """A query-string parameter, NULL when absent."""
-    q = F.when(F.instr(path, "?") > 0, F.substring_index(path, "?", -1))
+    q = F.when(F.instr(path, "?") > 0, F.regexp_replace(path, r"^[^?]*\?", ""))
     value = F.regexp_extract(q, rf"(?:^|&){name}=([^&]*)", 1)
     return F.when(q.rlike(rf"(?:^|&){name}="), value)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.operators.attendance import (
-    OUTBOX_COLUMNS, daily_attendance_alerts, read_outbox_day, write_outbox,
+    OUTBOX_COLUMNS, active_settings, daily_attendance_alerts, read_outbox_day, write_outbox,
 )
 from gatehouse.sources.tables import SCHEMAS, Tables
 from gatehouse.streaming.sources import batch_folder, run_until_drained, table_stream
@@ -29,11 +29,17 @@ def drain_logs(logs_stream: DataFrame, log_path: str, checkpoint: str) -> None:
 
 def run_daily_alerts(spark: SparkSession, settings: DataFrame, users: DataFrame, logs_stream: DataFrame, day,
                      log_path: str, outbox_path: str, checkpoint: str) -> DataFrame:
-    """Drain, check, replace the day's outbox partition; return that day's rows."""
+    """Drain, check, replace the day's outbox; return that day's rows.
+
+    Without an active schedule nothing is written.
+    """
     drain_logs(logs_stream, log_path, checkpoint)
     fields = [f.name for f in SCHEMAS["device_access_logs"].fields]
     logs = spark.read.schema(SCHEMAS["device_access_logs"]).parquet(log_path).select(*fields)
-    write_outbox(daily_attendance_alerts(settings, users, logs, day), outbox_path)
+    alerts = daily_attendance_alerts(settings, users, logs, day)
+    if active_settings(settings).isEmpty():
+        return alerts.select(*OUTBOX_COLUMNS)
+    write_outbox(alerts, outbox_path, day)
     return read_outbox_day(spark, outbox_path, day).select(*OUTBOX_COLUMNS)
 
 

@@ -20,13 +20,13 @@ def table_stream(spark: SparkSession, folder: str, table: str, file_glob: str |
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of ``table`` rows landing in ``folder``.
 
-    ``file_glob`` selects the files of this table when the folder holds
-    others too (by default ``<table>*.parquet``).
+    ``file_glob`` selects this table when the folder holds others too (by
+    default ``<table>*.parquet``), be it single files or folders of part files.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", file_glob or f"{table}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob or table + '*.parquet'}")
 
 
 def batch_folder(path: str, batch_id: int) -> str:

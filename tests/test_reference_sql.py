@@ -19,7 +19,7 @@ MODULES = [
     "gatehouse.sources.ingest", "gatehouse.sources.conform", "gatehouse.sources.requests",
     "gatehouse.sources.attachments", "gatehouse.sources.payloads", "gatehouse.operators.presence", "gatehouse.changes.settings",
     "gatehouse.changes.holidays", "gatehouse.changes.users", "gatehouse.changes.devices",
-    "gatehouse.changes.groups", "gatehouse.changes.deletes", "gatehouse.streaming.scans",
+    "gatehouse.changes.groups", "gatehouse.streaming.scans",
     "gatehouse.streaming.heartbeats", "gatehouse.streaming.dashboard", "gatehouse.streaming.attendance",
 ]
 
@@ -27,10 +27,7 @@ MODULES = [
 def _pairs():
     out = []
     for name in MODULES:
-        try:
-            mod = importlib.import_module(name)
-        except ModuleNotFoundError:
-            continue
+        mod = importlib.import_module(name)
         for attr in dir(mod):
             if attr.endswith("_job"):
                 sql = getattr(mod, attr[: -len("_job")].upper() + "_SQL", None)
