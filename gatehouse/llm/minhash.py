@@ -11,8 +11,9 @@ classes are first compared with one hub only, so a bucket of n classes gives n
 edges, not n * n. The hub is the member that meets the most others over all its
 buckets: of edited copies that is their origin. Each candidate is confirmed on
 the full shingle sets. A member that is not similar enough to the hub may still
-be linked to another member, so those that are in different components
-afterwards are compared with all members outside their own.
+be linked to another member. Two such members must differ from the hub in the
+same shingles, so they are found by a join on the rarest of those differences
+instead of a comparison with all.
 """
 
 from __future__ import annotations
@@ -113,23 +114,56 @@ def shingle_table(docs: DataFrame, words: int, id_col: str, text_col: str) -> Da
     return map_arrow(docs.select(F.col(id_col).cast("long"), text_col), run, "doc_id long, shingles array<long>")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are at least ``percent`` % similar."""
+def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` with ``linked``: whether their full sets are at least ``percent`` % similar."""
     common = F.size(F.array_intersect("in_a", "in_b"))
     both = F.size("in_a") + F.size("in_b") - common
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("in_a")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("in_b")), "b")
-            .filter(100 * common >= percent * both).select("a", "b"))
+    return _with_sets(pairs, sets).withColumn("linked", 100 * common >= percent * both).drop("in_a", "in_b")
 
 
-def _apart_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Distinct pairs that share a bucket but not a component."""
-    labels = connected_components(links).withColumnRenamed("node", "a")
-    labelled = members.join(labels, "a", "left").select("bucket", "a", F.coalesce("component", "a").alias("component"))
-    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low < _high")
-    apart = written(labelled.join(mixed.select("bucket"), "bucket"), "minhash_apart")
-    other = apart.select("bucket", F.col("a").alias("b"), F.col("component").alias("_other"))
-    return apart.join(other, "bucket").filter("a < b and component <> _other").select("a", "b").distinct()
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"in_{side}")), side)
+    return pairs
+
+
+def pairs_past_hubs(stars: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of one hub's members that may be similar and are in different components.
+
+    ``stars`` has each hub as ``a``, each member as ``b`` and ``linked``. Let
+    D(x) be the shingles that only one of x and the hub has. With
+    q = (100 - percent) / (100 + percent), x and y are similar if and only if
+    D(x) and D(y) share at least e(x) + e(y) shingles, where
+    e(x) = (size of D(x) - q * size of x) / 2. If x is not linked to the hub,
+    e(x) > q * size of hub / 2, so the sum is above zero for every y. With each D
+    ordered from its rarest shingle on, the first shared one then stands early
+    in both, with enough shingles behind it. Only pairs that meet in such a
+    shingle are returned, and no similar pair is missed.
+    """
+    q = (100 - percent) / (100 + percent)
+    labelled = stars.join(components.select(F.col("node").alias("b"), "component"), "b", "left").withColumn("component", F.coalesce("component", "b"))
+    mixed = labelled.groupBy("a").agg(F.min("component").alias("_low"), F.max("component").alias("_high"), F.min("linked").alias("_all")).filter("_low < _high and not _all")
+    differences = written(
+        _with_sets(labelled.join(mixed.select("a"), "a"), sets).select(
+            F.col("a").alias("hub"), "b", "linked", "component", (F.size("in_a") * q / 2).alias("half"), (F.size("in_b") * q / 2).alias("own"),
+            F.concat(F.array_except("in_b", "in_a"), F.array_except("in_a", "in_b")).alias("shingles")), "minhash_differences")
+    spread = differences.withColumn("shingle", F.explode("shingles")).withColumn("size", F.size("shingles")).drop("shingles")
+    counts = written(spread.groupBy("hub", "shingle").agg(F.count("*").alias("documents")), "minhash_counts")
+    ordered = spread.join(counts, ["hub", "shingle"]).groupBy("hub", "b", "linked", "component", "half", "own", "size").agg(
+        F.sort_array(F.collect_list(F.struct("documents", "shingle"))).alias("shingles"))
+    excess = F.col("size") / 2 - F.col("own")
+    # The last place at which the first shared shingle can stand, seen from a member that is not linked to the hub, and from any other.
+    last = lambda least: F.col("size") - F.greatest(F.lit(1), F.ceil(least - 1e-9))
+    places = written(
+        ordered.select("hub", "b", "linked", "component", "size", excess.alias("excess"), last(excess - F.col("half") + (1 - q) / 2).alias("from_last"),
+                       last(excess + F.col("half")).alias("to_last"), F.posexplode("shingles").alias("place", "_at"))
+        .filter("place <= to_last or (not linked and place <= from_last)")
+        .select("hub", F.col("_at.shingle").alias("shingle"), "b", "linked", "component", "excess", (F.col("size") - F.col("place")).alias("behind"),
+                (~F.col("linked") & (F.col("place") <= F.col("from_last"))).alias("starts"), (F.col("place") <= F.col("to_last")).alias("ends")), "minhash_places")
+    one = places.filter("starts").select("hub", "shingle", F.col("b").alias("a"), F.col("component").alias("component_a"), F.col("excess").alias("_excess"), F.col("behind").alias("_behind"))
+    return one.join(places.filter("ends"), ["hub", "shingle"]).filter(
+        "component_a <> component and (linked or a < b) and least(behind, _behind) >= excess + _excess - 1e-9").select(
+        "a", "b", "component_a", F.col("component").alias("component_b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS,
@@ -156,13 +190,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
 
     met = members.groupBy("a").agg(F.sum("size").alias("met"))
     hubs = members.join(met, "a").groupBy("bucket").agg(F.max(F.struct("met", (-F.col("a")).alias("id"))).alias("top")).select("bucket", (-F.col("top.id")).alias("hub"))
-    stars = members.join(hubs, "bucket").filter("hub <> a").select(F.least("hub", "a").alias("a"), F.greatest("hub", "a").alias("b")).distinct()
-    links = written(confirmed(stars, sets, percent), "minhash_links")
-    links = written(links.union(confirmed(_apart_pairs(members, links), sets, percent)), "minhash_links")
-
-    components = connected_components(links).withColumnRenamed("node", "a")
-    classes = linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("a")).join(components, "a", "left").select(
-        "set_a", "set_b", F.coalesce("component", "a").alias("_class"))
+    stars = members.join(hubs, "bucket").filter("hub <> a").select(F.col("hub").alias("a"), F.col("a").alias("b")).distinct()
+    stars = written(compared(stars, sets, percent), "minhash_stars")
+    components = connected_components(stars.filter("linked").select("a", "b"))
+    more = written(compared(pairs_past_hubs(stars, components, sets, percent), sets, percent).filter("linked"), "minhash_links")
+    joined = connected_components(more.select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))).select(
+        F.col("node").alias("component"), F.col("component").alias("_joined"))
+
+    nodes = components.select(F.col("node").alias("a"), "component")
+    classes = linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("a")).join(nodes, "a", "left").withColumn(
+        "component", F.coalesce("component", "a")).join(joined, "component", "left").select("set_a", "set_b", F.coalesce("_joined", "component").alias("_class"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("_class", "doc_id"))
     return all_sets.drop("bands").join(classes, ["set_a", "set_b"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, component).otherwise(F.col("doc_id")).alias("component_id")).withColumn(
