@@ -29,6 +29,8 @@ TEMPERING = 0.7
 SWEEPS = 4
 TOLERANCE = 1e-3
 KEEP_SHARE = 0.8
+# Combinations raked by one task; a table that fits in one is raked without a shuffle.
+CELLS_PER_TASK = 1 << 20
 
 
 def _word_profiles(content: np.ndarray, offsets: np.ndarray, table: PowerTable) -> tuple[np.ndarray, np.ndarray]:
@@ -86,16 +88,19 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame] | None = None, temperin
 
     ``targets`` maps a margin to a frame of its value and ``share``; a value
     without a share gets none. Other margins are tempered. Weights sum to 1.
+    ``cells`` is read several times, so it should be a written table.
     """
+    tasks = cells.count() // CELLS_PER_TASK + 1
+    cells = cells.coalesce(tasks)
     for name in MARGINS:
         own = (targets or {}).get(name)
         if own is None:
             own = cells.groupBy(name).agg(F.pow(F.sum("tokens"), F.lit(tempering)).alias("share"))
         own = own.select(F.col(name).alias("_value"), (F.col("share") / F.sum("share").over(Window.partitionBy())).alias(f"_{name}"))
         cells = cells.join(own, F.col(name).eqNullSafe(F.col("_value")), "left").drop("_value").fillna(0.0, [f"_{name}"])
-    cells = cells.withColumn("weight", F.col("tokens").cast("double"))
+    cells = written(cells.withColumn("weight", F.col("tokens").cast("double")), "mixing_cells")
     while True:
-        cells = cells.withColumn("_before", F.col("weight"))
+        cells = cells.coalesce(tasks).withColumn("_before", F.col("weight"))
         for _ in range(SWEEPS):
             for name in MARGINS:
                 total = F.sum("weight").over(Window.partitionBy(name))
