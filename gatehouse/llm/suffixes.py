@@ -1,13 +1,15 @@
 """Remove long passages that occur more than once, by suffix order.
 
 A passage matters if it repeats for at least ``length`` bytes. Every window of
-that length is owned by the smallest hash of the short grams within it, so equal
-windows have the same owner wherever they stand, and the windows of one owner are
-neighbours in a text. Only stretches whose owner is met again are looked at.
-Stretches that are equal as a whole are counted, not compared. For the others, a
-suffix array is built for each shard of owners, to the depth of a window. In its
-order, the previous and the next smaller position of a suffix tell its longest
-earlier match, and the larger ones its longest later match.
+that length has an anchor, the first of its short grams with the smallest hash,
+and holds about half a window of text that begins or ends with the anchor. That
+context owns the window. Equal windows have the same owner wherever they stand,
+and the windows of one owner are neighbours in a text. Only stretches whose owner
+is met again are looked at. Stretches that are equal as a whole are counted, not
+compared. For the others, a suffix array is built for each shard of owners, to
+the depth of a window. In its order, the previous and the next smaller position
+of a suffix tell its longest earlier match, and the larger ones its longest later
+match.
 """
 
 from __future__ import annotations
@@ -31,33 +33,38 @@ SHARD_BYTES = 4 << 20
 
 
 def stretches(content: np.ndarray, offsets: np.ndarray, length: int, table: PowerTable) -> dict[str, np.ndarray]:
-    """Runs of windows with one owner: their text, first window, number, owner, a hash of their bytes, and whether the owner's gram repeats."""
+    """Runs of windows with one anchor: their text, first window, number, owner and a hash of their bytes.
+
+    No two windows of a run are equal, since their anchor stands elsewhere in each.
+    """
     n, reach = len(content), length - GRAM + 1
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     starts = np.flatnonzero(np.arange(n) + length <= offsets[1:][text]) if n else np.zeros(0, int)
     if not len(starts):
-        return {k: np.zeros(0, np.int64) for k in ("text", "start", "windows", "owner", "stretch", "again")}
+        return {k: np.zeros(0, np.int64) for k in ("text", "start", "windows", "owner", "stretch")}
     up, down = table.reach(n + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((content.astype(np.uint64) + np.uint64(1)) * up[:n])])
     grams = mix((sums[GRAM:] - sums[:-GRAM]) * down[:n - GRAM + 1])
-    # Smallest gram of each window: running minima from both sides of fixed blocks.
-    padded = np.full(-(-len(grams) // reach) * reach + reach, np.iinfo(np.uint64).max)
-    padded[:len(grams)] = grams
+    # A gram's hash above its place: the smallest such value names the anchor.
+    ranked = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
+    # Smallest value in each window: running minima from both sides of fixed blocks.
+    padded = np.full(-(-len(ranked) // reach) * reach + reach, np.iinfo(np.uint64).max)
+    padded[:len(ranked)] = ranked
     blocks = padded.reshape(-1, reach)
     ahead = np.minimum.accumulate(blocks, 1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
-    owner = np.minimum(behind[starts], ahead[starts + reach - 1])
+    anchor = (np.minimum(behind[starts], ahead[starts + reach - 1]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    context = (length + GRAM) // 2
+    early = anchor - starts <= length - context
     new = np.ones(len(starts), bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (text[starts[1:]] != text[starts[:-1]])
+    new[1:] = (anchor[1:] != anchor[:-1]) | (early[1:] != early[:-1])
     first = np.flatnonzero(new)
-    windows, begin, owner = np.diff(np.append(first, len(starts))), starts[first], owner[first]
+    windows, begin, early = np.diff(np.append(first, len(starts))), starts[first], early[first]
+    at = np.where(early, anchor[first], anchor[first] + GRAM - context)
+    owner = mix((sums[at + context] - sums[at]) * down[at] + early.astype(np.uint64))
     end = begin + windows + length - 1
-    size = windows + reach - 1
-    at = np.concatenate([[0], np.cumsum(size)])
-    inside = np.arange(at[-1]) + np.repeat(begin - at[:-1], size)
-    again = np.add.reduceat((grams[inside] == np.repeat(owner, size)).astype(np.int64), at[:-1]) > 1
     return {"text": text[begin], "start": begin - offsets[text[begin]], "windows": windows, "owner": owner.view(np.int64),
-            "stretch": mix((sums[end] - sums[begin]) * down[begin] + windows.astype(np.uint64)).view(np.int64), "again": again}
+            "stretch": mix((sums[end] - sums[begin]) * down[begin] + windows.astype(np.uint64)).view(np.int64)}
 
 
 def suffix_classes(content: np.ndarray, depth: int) -> np.ndarray:
@@ -71,7 +78,7 @@ def suffix_classes(content: np.ndarray, depth: int) -> np.ndarray:
     key = np.zeros(n, np.uint64)
     for j in range(8):
         key = (key << np.uint64(8)) | padded[j:j + n]
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     head = np.ones(n, bool)
     head[1:] = key[order][1:] != key[order][:-1]
     rank = np.empty(n + 1, np.int64)
@@ -81,14 +88,13 @@ def suffix_classes(content: np.ndarray, depth: int) -> np.ndarray:
     known = 8
     while known < depth and len(open_):
         step = min(known, depth - known)
-        major, minor = rank[open_], rank[np.minimum(open_ + step, n)]
-        by = np.lexsort((minor, major))
-        open_, major, minor = open_[by], major[by], minor[by]
-        place = np.arange(len(open_))
-        group = np.ones(len(open_), bool)
+        pair = (rank[open_] << 32) | (rank[np.minimum(open_ + step, n)] + 1)
+        by = np.argsort(pair)
+        open_, pair = open_[by], pair[by]
+        major, place = pair >> 32, np.arange(len(open_))
+        group, head = np.ones(len(open_), bool), np.ones(len(open_), bool)
         group[1:] = major[1:] != major[:-1]
-        head = group.copy()
-        head[1:] |= minor[1:] != minor[:-1]
+        head[1:] = pair[1:] != pair[:-1]
         rank[open_] = major + np.maximum.accumulate(np.where(head, place, 0)) - np.maximum.accumulate(np.where(group, place, 0))
         open_ = open_[~(head & np.append(head[1:], True))]
         known += step
@@ -102,7 +108,7 @@ def matches(places: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.n
     position in suffix order. It has full depth if one of them shares the
     suffix's place, which fails only for the smallest position there.
     """
-    order = np.lexsort((positions, places))
+    order = np.argsort((places << 32) | positions)
     same = places[order][1:] == places[order][:-1]
     earlier, later = np.zeros(len(places), bool), np.zeros(len(places), bool)
     earlier[order[1:]], later[order[:-1]] = same, same
@@ -124,15 +130,15 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, text_col: str = "tex
             for a, b, content, offsets in text_blocks(batch.column(1)):
                 found = stretches(content, offsets, length, table)
                 owners = batch.column(0).slice(a, b - a).take(pa.array(found.pop("text")))
-                yield pa.RecordBatch.from_arrays([owners, *(pa.array(c).cast(pa.bool_() if k == "again" else pa.int64()) for k, c in found.items())],
+                yield pa.RecordBatch.from_arrays([owners, *(pa.array(c) for c in found.values())],
                                                  ["digest", *found])
 
-    all_ = written(map_arrow(keyed, run, "digest binary, start long, windows long, owner long, stretch long, again boolean"), "suffix_stretches")
-    kinds = all_.groupBy("owner", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("digest", "start", "windows")).alias("at"), F.max("again").alias("again"))
-    met = all_.groupBy("owner").agg((F.min("stretch") < F.max("stretch")).alias("mixed"), F.max("again").alias("_again"), F.count("*").alias("_n")).filter("_n > 1 or _again")
+    all_ = written(map_arrow(keyed, run, "digest binary, start long, windows long, owner long, stretch long"), "suffix_stretches")
+    kinds = all_.groupBy("owner", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("digest", "start", "windows")).alias("at"))
+    met = all_.groupBy("owner").agg((F.min("stretch") < F.max("stretch")).alias("mixed"), F.count("*").alias("_n")).filter("_n > 1")
     kinds = written(kinds.join(met.select("owner", "mixed"), "owner"), "suffix_kinds")
 
-    compared = kinds.filter("mixed or (again and copies = 1)")
+    compared = kinds.filter("mixed")
     total = compared.agg(F.sum(F.col("at.windows") + length)).first()[0] or 0
     wanted = compared.groupBy("at.digest").agg(F.collect_list(F.struct("owner", "stretch", "at.start", "at.windows")).alias("parts"))
     cut = keyed.join(wanted, "digest").select(F.col("text").cast("binary").alias("bytes"), F.explode("parts").alias("p")).select(
