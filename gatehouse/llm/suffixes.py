@@ -28,8 +28,8 @@ from gatehouse.plans.sequence import ship_by_value
 
 LENGTH = 400
 GRAM = 32
-# Bytes of stretches for which one task builds a suffix array.
-SHARD_BYTES = 4 << 20
+# Bytes of stretches in one suffix array; small ones sort faster, as they stay in the processor's cache.
+SHARD_BYTES = 1 << 19
 
 
 def stretches(content: np.ndarray, offsets: np.ndarray, length: int, table: PowerTable) -> dict[str, np.ndarray]:
