@@ -1,11 +1,11 @@
 """Remove runs of lines that repeat across documents.
 
-A rolling hash over the hashes of neighbouring lines decides where a chunk ends:
-where it is smaller than before and after, every third line or so. Chunks thus
-have at least two lines and depend on the lines themselves, not on their place: a
-passage copied behind another introduction falls into the same chunks, but for
-those at its two ends. Chunks whose bytes occur again are removed everywhere but
-at their first occurrence.
+A window of two neighbouring lines rolls over every document. A run of two or more
+lines that occurs again is made of windows that occur again, whatever stands around
+it and however far each copy reaches, so each window is judged by itself. Hashes of
+the windows are counted over all documents first; only windows whose hash is met
+again are compared, by 128 bits of a SHA-256 digest of their text. A repeated window
+is removed everywhere but at its first occurrence.
 """
 
 from __future__ import annotations
@@ -21,38 +21,46 @@ def _split(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text).alias("row_key"), F.split(text, "\n").alias("lines"))
 
 
-def line_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, row_key, first, last, chunk)``: every chunk of at least two lines, with its text."""
-    hashed = _split(docs, id_col, text_col).withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
-    hashed = hashed.withColumn("rolling", F.transform("hashes", lambda x, i: F.xxhash64(F.get("hashes", i - 1), x)))
-    low = lambda i: (F.get("rolling", i - 1) < F.get("rolling", i - 2)) & (F.get("rolling", i - 1) < F.get("rolling", i))
-    ends = F.filter(F.sequence(F.lit(1), F.size("lines")), lambda i: (i == F.size("lines")) | low(i))
-    spans = F.transform("ends", lambda end, k: F.struct(
-        (F.when(k > 0, F.get("ends", k - 1)).otherwise(0) + 1).alias("first"), end.alias("last")))
-    return (hashed.withColumn("ends", ends).select("doc_id", "row_key", "lines", F.explode(F.filter(spans, lambda s: s["last"] > s["first"])).alias("span"))
-            .select("doc_id", "row_key", "span.first", "span.last",
-                    F.array_join(F.slice("lines", F.col("span.first"), F.col("span.last") - F.col("span.first") + 1), "\n").alias("chunk")))
+def line_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(doc_id, row_key, first, last, window)``: every two neighbouring lines that are not both blank, with their text.
+
+    Two lines with three or more blank ones between them are a window too, so
+    that a run which holds such a gap goes as a whole.
+    """
+    rows = _split(docs, id_col, text_col).filter(F.size("lines") > 1)
+    rows = rows.withColumn("full", F.filter(F.transform("lines", lambda x, i: F.when(F.trim(F.translate(x, "\r\t", "  ")) != "", i + 1)), lambda i: i.isNotNull()))
+    span = lambda first, last: F.struct(first.alias("first"), last.alias("last"))
+    # Each line with text opens the window behind it, and the one before it if the line there is blank.
+    spans = F.flatten(F.transform("full", lambda i, k: F.filter(F.array(
+        F.when((i > 1) & (F.coalesce(F.get("full", k - 1), F.lit(0)) < i - 1), span(i - 1, i)),
+        F.when(i < F.size("lines"), span(i, i + 1)),
+        F.when(F.get("full", k + 1) > i + 3, span(i, F.get("full", k + 1)))), lambda s: s.isNotNull())))
+    windows = F.transform("spans", lambda s: F.struct(
+        s["first"].alias("first"), s["last"].alias("last"), F.array_join(F.slice("lines", s["first"], s["last"] - s["first"] + 1), "\n").alias("window")))
+    return rows.withColumn("spans", spans).select("doc_id", "row_key", F.explode(windows).alias("w")).select("doc_id", "row_key", "w.*")
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, n_lines, n_removed, text)`` for each row of ``docs``, with the text that is left.
 
-    The first occurrence is the one with the smallest ``doc_id`` (null before
-    all others), then the smallest line. Rows equal in id and text are one
-    document. A chunk of blank lines is left alone. A null text counts as empty.
+    Every line goes that lies in a run of two or more lines which an earlier
+    place has. The first occurrence is the one with the smallest ``doc_id`` (null
+    before all others), then the smallest line. Rows equal in id and text are one
+    document. Blank lines alone are no run. A null text counts as empty.
     """
-    chunks = line_chunks(docs, id_col, text_col).filter(F.trim(F.translate("chunk", "\n\r\t", "   ")) != "")
+    windows = line_windows(docs, id_col, text_col).withColumn("hash", F.xxhash64("window"))
+    again = windows.groupBy("hash").agg(F.count("*").alias("_n")).filter("_n > 1").select("hash")
+    digest = F.unhex(F.substring(F.sha2("window", 256), 1, 32))
+    found = written(windows.select("doc_id", "row_key", "first", "last", "hash", digest.alias("digest")).join(again, "hash").drop("hash"), "line_windows")
     place = F.struct("doc_id", "row_key", "first")
-    keyed = chunks.withColumn("hash", F.xxhash64("chunk"))
-    repeated = keyed.select("hash", place.alias("place")).groupBy("hash").agg(F.min("place").alias("origin"), F.max("place").alias("_last")).filter(
-        "origin < _last").drop("_last")
-    found = written(keyed.join(repeated, "hash").withColumn("is_origin", place == F.col("origin")), "line_chunks")
-    origins = found.filter("is_origin").select("hash", F.col("chunk").alias("same")).dropDuplicates(["hash"])
-    removed = found.filter("not is_origin").join(origins, "hash").filter("chunk = same").groupBy("row_key").agg(
-        F.collect_set(F.struct("first", "last")).alias("spans"))
-    gone = lambda i: F.exists("spans", lambda s: (s["first"] <= i + 1) & (i + 1 <= s["last"]))
-    left = F.when(F.col("spans").isNull(), F.col("lines")).otherwise(F.filter("lines", lambda line, i: ~gone(i)))
-    return _split(docs, id_col, text_col).join(removed, "row_key", "left").withColumn("left", left).select(
+    origins = found.groupBy("digest").agg(F.min(place).alias("origin"), F.max(place).alias("_last")).filter("origin < _last").drop("_last")
+    removed = found.join(origins, "digest").filter(place != F.col("origin")).groupBy("row_key").agg(
+        F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"))
+    # What is left are the lines between one removed window and the next.
+    behind = lambda k: F.coalesce(F.get("spans", k - 1)["last"], F.lit(0))
+    end = F.struct((F.size("lines") + 1).alias("first"), (F.size("lines") + 1).alias("last"))
+    between = F.flatten(F.transform(F.concat("spans", F.array(end)), lambda s, k: F.slice("lines", behind(k) + 1, F.greatest(s["first"] - behind(k) - 1, F.lit(0)))))
+    return _split(docs, id_col, text_col).join(removed, "row_key", "left").withColumn("left", F.when(F.col("spans").isNull(), F.col("lines")).otherwise(between)).select(
         "doc_id", F.size("lines").alias("n_lines"), (F.size("lines") - F.size("left")).alias("n_removed"), F.array_join("left", "\n").alias("text"))
 
 

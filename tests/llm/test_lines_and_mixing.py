@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from gatehouse.llm.lines import remove_repeated_lines
@@ -16,12 +18,29 @@ def test_repeated_runs_of_lines_go_but_the_first(spark):
     for i in (1, 3, 5, 6, None, 7, 8):
         assert got[i].text == dict(rows)[i] and got[i].n_removed == 0
     assert got[4].text == "" and got[4].n_lines == 1
-    left = got[2].text.split("\n")
-    assert left[:2] == ["two", "other start"] and got[2].n_removed == 62 - len(left) >= 48
-    assert set(left[2:]) <= set(NOTICE.split("\n"))
+    assert got[2].text == "two\nother start" and got[2].n_removed == 60
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_short_runs_and_the_ends_of_long_ones_go(spark):
+    rng = random.Random(4)
+    pool = [f"made-up line {i}" for i in range(300)] + ["", " ", "\t"] * 25
+    rows = [(i, "\n".join(rng.choices(pool, k=rng.randrange(1, 12)))) for i in range(150)]
+    rows += [(200, "a\nb\n\n\n\n\nc"), (201, "x\na\nb\n\n\n\n\nc\ny"), (202, "b\n\n\n\n\nd"), (203, "k\nk\nk\nk")]
+    seen, expected = set(), {}
+    for i, text in rows:
+        lines, gone = text.split("\n"), set()
+        full = [k for k, line in enumerate(lines) if line.strip()]
+        for a, b in sorted({(k, k + 1) for k in range(len(lines) - 1) if {k, k + 1} & set(full)} | {(a, b) for a, b in zip(full, full[1:]) if b - a > 3}):
+            run = tuple(lines[a:b + 1])
+            gone |= set(range(a, b + 1)) if run in seen else set()
+            seen.add(run)
+        expected[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    assert expected[201] == "x\ny"
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == expected
+
+
 def test_raking_meets_every_margin(spark):
     cells = spark.createDataFrame([(s, g, t, 1 + 7 * i * j + t) for i, s in enumerate("abc") for j, g in enumerate(["en", None]) for t in (0, 1)],
                                   "source string, lang string, topic long, tokens long")
