@@ -7,7 +7,9 @@ context owns the window. Equal windows have the same owner wherever they stand,
 and the windows of one owner are neighbours in a text. Only stretches whose owner
 is met again are looked at. Stretches that are equal as a whole are counted, not
 compared. For the others, a suffix array is built for each shard of owners, to
-the depth of a window. In its order, the previous and the next smaller position
+the depth of a window. An owner with more text than a shard takes is split into
+blocks of windows instead, and only blocks that differ are compared, window by
+window, over all tasks. In suffix order, the previous and the next smaller position
 of a suffix tell its longest earlier match, and the larger ones its longest later
 match.
 """
@@ -30,6 +32,8 @@ LENGTH = 400
 GRAM = 32
 # Bytes of stretches in one suffix array; small ones sort faster, as they stay in the processor's cache.
 SHARD_BYTES = 1 << 19
+# Windows in one block of an owner that is too large for a suffix array.
+BLOCK_WINDOWS = 14
 
 
 def stretches(content: np.ndarray, offsets: np.ndarray, length: int, table: PowerTable) -> dict[str, np.ndarray]:
@@ -41,7 +45,7 @@ def stretches(content: np.ndarray, offsets: np.ndarray, length: int, table: Powe
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     starts = np.flatnonzero(np.arange(n) + length <= offsets[1:][text]) if n else np.zeros(0, int)
     if not len(starts):
-        return {k: np.zeros(0, np.int64) for k in ("text", "start", "windows", "owner", "stretch")}
+        return {k: np.zeros(0, np.int64) for k in ("text", "start", "windows", "lead", "owner", "stretch")}
     up, down = table.reach(n + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((content.astype(np.uint64) + np.uint64(1)) * up[:n])])
     grams = mix((sums[GRAM:] - sums[:-GRAM]) * down[:n - GRAM + 1])
@@ -63,10 +67,34 @@ def stretches(content: np.ndarray, offsets: np.ndarray, length: int, table: Powe
     at = np.where(early, anchor[first], anchor[first] + GRAM - context)
     owner = mix((sums[at + context] - sums[at]) * down[at] + early.astype(np.uint64))
     end = begin + windows + length - 1
-    return {"text": text[begin], "start": begin - offsets[text[begin]], "windows": windows, "owner": owner.view(np.int64),
+    return {"text": text[begin], "start": begin - offsets[text[begin]], "windows": windows, "lead": anchor[first] - begin, "owner": owner.view(np.int64),
             "stretch": mix((sums[end] - sums[begin]) * down[begin] + windows.astype(np.uint64)).view(np.int64)}
 
 
+def window_blocks(content: np.ndarray, begin: np.ndarray, windows: np.ndarray, lead: np.ndarray, length: int, table: PowerTable) -> dict[str, np.ndarray]:
+    """Blocks of windows by their distance to the anchor, which is ``lead`` bytes behind the first window.
+
+    For each block: its stretch, first window and end in ``hashes`` (one for each
+    window), a hash of the bytes that all windows at these distances cover, and
+    one of the block as a whole. Equal windows lie in blocks that cover the same.
+    """
+    up, down = table.reach(len(content) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((content.astype(np.uint64) + np.uint64(1)) * up[:len(content)])])
+    hashed = lambda a, b, salt: mix((sums[b] - sums[a]) * down[a] + salt.astype(np.uint64)).view(np.int64)
+    row = np.repeat(np.arange(len(windows)), windows)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+    at, away = begin[row] + place, lead[row] - place
+    width = min(BLOCK_WINDOWS, length)
+    block = away // width
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (block[1:] != block[:-1])
+    first = np.flatnonzero(new)
+    end = np.append(first[1:], len(row))
+    covered = (begin + lead)[row[first]] - block[first] * width
+    return {"row": row[first], "first": place[first], "end": end, "covered": hashed(covered, covered + length - width + 1, block[first]),
+            "whole": hashed(at[first], at[end - 1] + length, away[first] * (width + 1) + end - first), "hashes": hashed(at, at + length, away)}
+
+
 def suffix_classes(content: np.ndarray, depth: int) -> np.ndarray:
     """Each suffix's place in suffix order to ``depth`` bytes; suffixes equal that far share a place.
 
@@ -120,6 +148,34 @@ def _runs(flags: np.ndarray) -> list[dict[str, int]]:
     return [{"first": int(a), "last": int(b) - 1} for a, b in edges.reshape(-1, 2)]
 
 
+def _repeated_in_large(parts: DataFrame, length: int) -> DataFrame:
+    """``(owner, stretch, runs)`` for stretches of owners with too much text for one task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = PowerTable()
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                texts = part.column(4).to_pylist()
+                begin = np.cumsum([0, *map(len, texts)])[:-1]
+                found = window_blocks(np.frombuffer(b"".join(texts), np.uint8), begin, part.column(2).to_numpy(), part.column(3).to_numpy(), length, table)
+                row, ends = pa.array(found["row"]), pa.array(np.append(0, found["end"]), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(row), part.column(1).take(row), *(pa.array(found[c]) for c in ("first", "covered", "whole")),
+                     pa.ListArray.from_arrays(ends, pa.array(found["hashes"]))], ["owner", "stretch", "first", "covered", "whole", "hashes"])
+
+    blocks = written(map_arrow(parts.select("owner", "stretch", "windows", "lead", "bytes"), run,
+                               "owner long, stretch long, first long, covered long, whole long, hashes array<long>"), "suffix_blocks")
+    met = blocks.groupBy("covered").agg((F.min("whole") < F.max("whole")).alias("differ"), F.count("*").alias("_n")).filter("_n > 1").drop("_n")
+    blocks = written(blocks.join(met, "covered"), "suffix_met_blocks")
+    equal = blocks.filter("not differ").select("owner", "stretch", "first", (F.col("first") + F.size("hashes") - 1).alias("last"))
+    single = blocks.filter("differ").select("owner", "stretch", "first", F.posexplode("hashes").alias("place", "hash"))
+    again = single.groupBy("hash").agg(F.count("*").alias("_n")).filter("_n > 1").select("hash")
+    place = F.col("first") + F.col("place")
+    runs = equal.unionAll(single.join(again, "hash").select("owner", "stretch", place.alias("first"), place.alias("last")))
+    return runs.groupBy("owner", "stretch").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+
+
 def repeated_windows(docs: DataFrame, length: int = LENGTH, text_col: str = "text") -> DataFrame:
     """``(digest, runs)``: for each text with repeated windows, the runs of their starts."""
     keyed = docs.select(F.unhex(F.sha2(F.coalesce(text_col, F.lit("")), 256)).alias("digest"), F.coalesce(text_col, F.lit("")).alias("text"))
@@ -133,19 +189,25 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, text_col: str = "tex
                 yield pa.RecordBatch.from_arrays([owners, *(pa.array(c) for c in found.values())],
                                                  ["digest", *found])
 
-    all_ = written(map_arrow(keyed, run, "digest binary, start long, windows long, owner long, stretch long"), "suffix_stretches")
-    kinds = all_.groupBy("owner", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("digest", "start", "windows")).alias("at"))
+    all_ = written(map_arrow(keyed, run, "digest binary, start long, windows long, lead long, owner long, stretch long"), "suffix_stretches")
+    kinds = all_.groupBy("owner", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("digest", "start", "windows", "lead")).alias("at"))
     met = all_.groupBy("owner").agg((F.min("stretch") < F.max("stretch")).alias("mixed"), F.count("*").alias("_n")).filter("_n > 1")
     kinds = written(kinds.join(met.select("owner", "mixed"), "owner"), "suffix_kinds")
 
     compared = kinds.filter("mixed")
-    total = compared.agg(F.sum(F.col("at.windows") + length)).first()[0] or 0
-    wanted = compared.groupBy("at.digest").agg(F.collect_list(F.struct("owner", "stretch", "at.start", "at.windows")).alias("parts"))
-    cut = keyed.join(wanted, "digest").select(F.col("text").cast("binary").alias("bytes"), F.explode("parts").alias("p")).select(
-        "p.owner", "p.stretch", "p.windows", F.expr(f"substring(bytes, cast(p.start + 1 as int), cast(p.windows + {length - 1} as int))").alias("bytes"))
+    size = F.col("at.windows") + length - 1
+    large = written(compared.groupBy("owner").agg(F.sum(size).alias("size")).filter(F.col("size") > SHARD_BYTES).withColumn("large", F.lit(True)), "suffix_owners")
+    compared = compared.join(large, "owner", "left").withColumn("large", F.col("large").isNotNull())
+    wanted = compared.groupBy("at.digest").agg(F.collect_list(F.struct("owner", "stretch", "large", "at.start", "at.windows", "at.lead")).alias("parts"))
+    # One row for each text, however many copies it has.
+    texts = keyed.groupBy("digest").agg(F.first("text").alias("text"))
+    cut = written(texts.join(wanted, "digest").select(F.col("text").cast("binary").alias("bytes"), F.explode("parts").alias("p")).select(
+        "p.owner", "p.stretch", "p.large", "p.windows", "p.lead",
+        F.expr(f"substring(bytes, cast(p.start + 1 as int), cast(p.windows + {length - 1} as int))").alias("bytes")), "suffix_parts")
+    small = cut.filter("not large")
+    total = small.agg(F.sum(F.length("bytes"))).first()[0] or 0
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates(["owner", "stretch"]).reset_index(drop=True)
         content = np.frombuffer(b"".join(rows.bytes), np.uint8)
         begin = np.concatenate([[0], np.cumsum(rows.bytes.str.len())])[:-1]
         count = rows.windows.to_numpy()
@@ -157,9 +219,10 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, text_col: str = "tex
     ship_by_value()
     pair = "array<struct<first:long,last:long>>"
     shard = F.pmod(F.xxhash64("owner"), F.lit(total // SHARD_BYTES + 1))
-    partly = cut.groupBy(shard.alias("shard")).applyInPandas(compare, f"owner long, stretch long, runs {pair}")
+    partly = small.groupBy(shard.alias("shard")).applyInPandas(compare, f"owner long, stretch long, runs {pair}")
     whole = kinds.filter("copies > 1").select("owner", "stretch", F.array(F.struct(F.lit(0).cast("long").alias("first"), (F.col("at.windows") - 1).alias("last"))).cast(pair).alias("runs"))
-    found = written(whole.unionAll(partly.filter(F.size("runs") > 0)), "suffix_runs")
+    partly = partly.filter(F.size("runs") > 0).unionAll(_repeated_in_large(cut.filter("large"), length))
+    found = written(whole.unionAll(partly), "suffix_runs")
     return all_.select("digest", "start", "owner", "stretch").join(found, ["owner", "stretch"]).select("digest", "start", F.explode("runs").alias("r")).select(
         "digest", F.struct((F.col("start") + F.col("r.first")).alias("first"), (F.col("start") + F.col("r.last")).alias("last")).alias("r")).groupBy("digest").agg(
         F.collect_set("r").alias("runs"))

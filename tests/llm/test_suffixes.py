@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from gatehouse.llm import suffixes
 from gatehouse.llm.suffixes import remove_repeated_passages, remove_repeated_passages_job, suffix_classes
 
 
@@ -45,6 +46,23 @@ def test_shared_and_periodic_passages(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_a_context_in_very_many_texts_is_split(spark, monkeypatch):
+    rng = random.Random(5)
+    make = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    notice, sort = make(90), suffixes.suffix_classes
+
+    def bounded(content, depth):
+        assert len(content) < 16000, "one task has too much text"
+        return sort(content, depth)
+
+    monkeypatch.setattr(suffixes, "SHARD_BYTES", 4000)
+    monkeypatch.setattr(suffixes, "suffix_classes", bounded)
+    rows = [(i, make(rng.randrange(60)) + rng.choice(["", "same ending "]) + notice[rng.randrange(8):] + rng.choice("xy") + make(rng.randrange(60))) for i in range(400)]
+    rows += [(1000 + i, rows[0][1]) for i in range(50)]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), length=60).collect()
+    assert sorted([(r[0], r[1], r[2], r[3], hashlib.sha256(r[4]).hexdigest()) for r in got], key=repr) == brute_force(rows, 60)
+
+
 def test_suffix_order():
     content = bytes(random.Random(2).choices(b"ab", k=600)) + b"abab" * 40
     places = suffix_classes(np.frombuffer(content, np.uint8), 50)
