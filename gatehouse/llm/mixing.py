@@ -2,7 +2,8 @@
 
 The tokens of every combination of source, language and topic form a table whose
 margins are raked to the targets by iterative proportional fitting: each margin
-in turn is scaled to its target until none changes. Every document is then taken
+in turn is scaled to its target until none changes. No combination gets more than
+all its tokens; what it cannot give comes from others. Every document is then taken
 with the probability that its combination needs, drawn from a hash of the
 document, so that a repeated run takes the same ones.
 """
@@ -20,6 +21,7 @@ from gatehouse.llm.common import map_arrow, read_text_table, text_blocks, writte
 from gatehouse.llm.shingles import PowerTable, word_hashes
 
 MARGINS = ("source", "lang", "topic")
+SHARES = tuple(f"{name}_{what}" for name in MARGINS for what in ("target", "share"))
 TOPICS = 8
 # Topic centres are fitted on at most this many documents, picked by a hash of their id.
 TOPIC_DOCUMENTS = 3000
@@ -83,39 +85,71 @@ def with_topics(docs: DataFrame, centres: np.ndarray) -> DataFrame:
                      f"doc_id {kind}, source string, lang string, draw double, topic long, tokens long")
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame] | None = None, tempering: float = TEMPERING) -> DataFrame:
+def _aims(cells: DataFrame, name: str, own: DataFrame | None, tempering: float) -> DataFrame:
+    """``(_value, <name>_target, _<name>)``: each value's target, and the part of all weight it can get.
+
+    What a value has no room for is shared out among the others in proportion.
+    """
+    room = cells.groupBy(F.col(name).alias("_value")).agg(F.sum("_most").alias("_room"), F.pow(F.sum("tokens"), F.lit(tempering)).alias("share"))
+    all_ = Window.partitionBy()
+    target = F.coalesce(F.try_divide(F.col("share").cast("double"), F.sum("share").over(all_)), F.lit(0.0)).alias("_target")
+    if own is None:
+        room = room.select("_value", "_room", target)
+    else:
+        own = own.select(F.col(name).alias("_own"), target)
+        room = room.drop("share").join(own, F.col("_value").eqNullSafe(F.col("_own"))).drop("_own")
+    # Values fill up in this order; the factor for the rest grows until the first that does not.
+    order = Window.orderBy(F.col("_room") / F.col("_target"), "_value")
+    full = F.coalesce(F.sum("_room").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    rest = F.sum("_target").over(order.rowsBetween(0, Window.unboundedFollowing))
+    room = room.filter("_target > 0").withColumn("_factor", (1 - full) / rest)
+    return room.select("_value", F.col("_target").alias(f"{name}_target"), F.least("_room", F.col("_target") * F.max("_factor").over(all_)).alias(f"_{name}"))
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame] | None = None, tempering: float = TEMPERING, keep_share: float = 0.0) -> DataFrame:
     """``cells`` (``MARGINS`` and ``tokens``) with ``weight``, whose margins are the targets.
 
     ``targets`` maps a margin to a frame of its value and ``share``; a value
-    without a share gets none. Other margins are tempered. Weights sum to 1.
-    ``cells`` is read several times, so it should be a written table.
+    without a share gets none. Other margins are tempered. Weights sum to 1. If
+    ``keep_share`` of all tokens are to be taken, no weight asks for more tokens
+    than its combination has. Targets that this rules out are met as far as
+    possible: ``<margin>_target`` and ``<margin>_share`` tell what was asked and
+    reached. ``cells`` is read several times, so it should be a written table.
     """
-    tasks = cells.count() // CELLS_PER_TASK + 1
-    cells = cells.coalesce(tasks)
+    count, tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
+    tasks, tokens = count // CELLS_PER_TASK + 1, float(tokens or 1)
+    # No weight is above 1, so a bound of 2 is none.
+    cells = cells.coalesce(tasks).withColumn("_most", F.col("tokens") / F.lit(keep_share * tokens) if keep_share else F.lit(2.0))
     for name in MARGINS:
-        own = (targets or {}).get(name)
-        if own is None:
-            own = cells.groupBy(name).agg(F.pow(F.sum("tokens"), F.lit(tempering)).alias("share"))
-        own = own.select(F.col(name).alias("_value"), (F.col("share") / F.sum("share").over(Window.partitionBy())).alias(f"_{name}"))
-        cells = cells.join(own, F.col(name).eqNullSafe(F.col("_value")), "left").drop("_value").fillna(0.0, [f"_{name}"])
-    cells = written(cells.withColumn("weight", F.col("tokens").cast("double")), "mixing_cells")
+        own = _aims(cells, name, (targets or {}).get(name), tempering)
+        cells = cells.join(own, F.col(name).eqNullSafe(F.col("_value")), "left").drop("_value").fillna(0.0, [f"_{name}", f"{name}_target"])
+    cells = written(cells.withColumn("weight", F.least(F.col("tokens") / F.lit(tokens), "_most")), "mixing_cells")
     while True:
         cells = cells.coalesce(tasks).withColumn("_before", F.col("weight"))
         for _ in range(SWEEPS):
             for name in MARGINS:
-                total = F.sum("weight").over(Window.partitionBy(name))
-                cells = cells.withColumn("weight", F.when(total > 0, F.col("weight") * F.col(f"_{name}") / total).otherwise(0.0))
-        cells = written(cells, "mixing_cells")
+                same, aim, weight = Window.partitionBy(name), F.col(f"_{name}"), F.col("weight")
+                is_full = weight >= F.col("_most") * (1 - 1e-9)
+                total, free = F.sum("weight").over(same), F.sum(F.when(is_full, 0.0).otherwise(weight)).over(same)
+                cells = cells.withColumn("_total", total).withColumn("_free", free).withColumn("weight", F.when(
+                    F.col("_total") >= aim, F.coalesce(weight * F.try_divide(aim, F.col("_total")), F.lit(0.0))).when(is_full, weight).otherwise(
+                    F.least("_most", F.coalesce(weight * F.try_divide(aim - F.col("_total") + F.col("_free"), F.col("_free")), F.lit(0.0)))))
+        cells = written(cells.drop("_total", "_free"), "mixing_cells")
         moved = cells.agg(F.sum(F.abs(F.col("weight") - F.col("_before"))), F.sum("_before")).first()
         if not moved[1] or moved[0] <= TOLERANCE:
-            return cells.select(*MARGINS, "tokens", "weight")
+            break
+    all_ = F.sum("weight").over(Window.partitionBy())
+    reached = [F.coalesce(F.try_divide(F.sum("weight").over(Window.partitionBy(name)), all_), F.lit(0.0)).alias(f"{name}_share") for name in MARGINS]
+    return cells.coalesce(tasks).select(*MARGINS, "tokens", "weight", *(f"{name}_target" for name in MARGINS), *reached)
 
 
 def mix_sources(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep_share: float = KEEP_SHARE) -> DataFrame:
     """For each row of ``docs``: its combination, the probability it is taken with, and whether it is.
 
     About ``keep_share`` of all tokens are taken. No document is taken twice, so
-    a combination short of its target is taken whole. Null sources and languages
+    a combination short of its target is taken whole and others of its source,
+    language and topic give the rest. The target and the reached share of each
+    margin stand beside the row. Null sources and languages
     are values of their own. A document without words has no weight to spend and
     is taken as its combination's others are. Rows equal in id and text share
     their draw. Columns other than ``doc_id``, ``text``, ``source`` and ``lang``
@@ -123,14 +157,14 @@ def mix_sources(docs: DataFrame, targets: dict[str, DataFrame] | None = None, ke
     """
     rows = written(with_topics(docs, topic_centres(docs)), "mixing_documents")
     cells = rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"))
-    weights = rake(written(cells, "mixing_counts"), targets)
+    weights = rake(written(cells, "mixing_counts"), targets, keep_share=keep_share)
     total = weights.agg(F.sum("tokens")).first()[0] or 0
     chance = F.when(F.col("_tokens") > 0, F.least(F.lit(1.0), F.lit(float(keep_share * total)) * F.col("weight") / F.col("_tokens"))).otherwise(1.0)
-    weights = weights.select(*(F.col(c).alias(f"_{c}") for c in (*MARGINS, "tokens")), chance.alias("probability"), "weight")
+    weights = weights.select(*(F.col(c).alias(f"_{c}") for c in (*MARGINS, "tokens")), chance.alias("probability"), "weight", *SHARES)
     same = F.lit(True)
     for name in MARGINS:
         same = same & F.col(name).eqNullSafe(F.col(f"_{name}"))
-    return rows.join(weights, same).select("doc_id", *MARGINS, "tokens", "weight", "probability", (F.col("draw") < F.col("probability")).alias("kept"))
+    return rows.join(weights, same).select("doc_id", *MARGINS, "tokens", "weight", "probability", (F.col("draw") < F.col("probability")).alias("kept"), *SHARES)
 
 
 def mix_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from gatehouse.llm.lines import remove_repeated_lines
-from gatehouse.llm.mixing import MARGINS, mix_sources, rake
+from gatehouse.llm.mixing import MARGINS, SHARES, mix_sources, rake
 
 NOTICE = "\n".join(f"made-up notice line {i}" for i in range(60))
 
@@ -54,10 +54,24 @@ def test_raking_meets_every_margin(spark):
         assert weights.groupby(name).weight.sum().to_dict() == pytest.approx((share / share.sum()).to_dict(), abs=1e-3)
 
 
+def test_a_short_combination_leaves_its_excess_to_others(spark):
+    cells = spark.createDataFrame([("a", "en", 0, 10), ("a", "de", 0, 300), ("b", "en", 0, 400), ("b", "de", 0, 290)], "source string, lang string, topic long, tokens long")
+    lang = spark.createDataFrame([("en", 0.5), ("de", 0.5)], "lang string, share double")
+    source = spark.createDataFrame([("a", 0.38), ("b", 0.62)], "source string, share double")
+    got = rake(cells, {"lang": lang, "source": source}, keep_share=0.8).toPandas()
+    assert (got.weight * 800 <= got.tokens * (1 + 1e-6)).all() and got.weight.sum() == pytest.approx(1, abs=2e-3)
+    for name in ("source", "lang"):
+        assert got.groupby(name).weight.sum().to_numpy() == pytest.approx(got.groupby(name)[f"{name}_target"].first().to_numpy(), abs=2e-3)
+    most = spark.createDataFrame([("a", 0.9), ("b", 0.1)], "source string, share double")
+    got = rake(cells, {"source": most}, keep_share=0.8).toPandas().set_index("source")
+    assert got.weight.sum() == pytest.approx(1, abs=2e-3)
+    assert got.source_target["a"].iloc[0] == pytest.approx(0.9) and got.source_share["a"].iloc[0] == pytest.approx(310 / 800, abs=2e-3)
+
+
 def test_sample_follows_the_probabilities(spark):
     docs = spark.range(4000).selectExpr("id doc_id", "repeat('word ', 20) || id text", "if(id % 10 = 0, null, 'big') source", "'en' lang", "1 tokens")
     got = mix_sources(docs, keep_share=0.5).toPandas()
-    assert len(got) == 4000 and got.columns.tolist() == ["doc_id", *MARGINS, "tokens", "weight", "probability", "kept"]
+    assert len(got) == 4000 and got.columns.tolist() == ["doc_id", *MARGINS, "tokens", "weight", "probability", "kept", *SHARES]
     for _, cell in got.groupby("probability"):
         assert cell.kept.mean() == pytest.approx(cell.probability.iloc[0], abs=0.08)
     assert got[got.source.isna()].probability.mean() > got[got.source == "big"].probability.mean()
