@@ -8,8 +8,9 @@ do so is cut exactly as merging it whole would cut it. An Aho-Corasick pass
 over the reversed text gives the longest piece at every place, and a bit for
 each place from which no way leads on keeps the search linear.
 
-White space, written as U+2581, only ever starts a piece, so texts are cut before
-it and the ids of frequent words are kept by each Python worker.
+No piece goes over the start of white space (written as U+2581), nor, in most
+vocabularies, from letters to other characters. Texts are cut there first, and
+each Python worker keeps the ids of the parts it has met.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from gatehouse.llm.common import kept_by_worker, map_arrow, read_text_table
 
 SPACE = "▁"
 # Ids of words and checks of neighbours that one Python worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 # Texts are handed on in batches of about this many characters.
 BATCH_CHARS = 1 << 20
 
@@ -91,15 +92,15 @@ class MergePieces:
         return None
 
     def cut(self, text: str) -> list[str]:
-        size = len(text)
+        last = len(text) - 1
         # Matches that end at the same place come longest first, so the last one to be set is the longest.
-        found = {size - 1 - end: piece for end, piece in reversed([*self.longest.iter(text[::-1])])}
+        found = dict([*self.longest.iter(text[::-1])][::-1])
         failed = None
         fits, shorter = self.fits, self.shorter
         pieces: list[str] = []
         before, at = "", 0
-        piece = found.get(0, text[:1])
-        while at < size:
+        piece = found.get(last, text[:1])
+        while at <= last:
             while piece:
                 end = at + len(piece)
                 if fits[before, piece] and not (failed and failed[end >> 3] & 1 << (end & 7)):
@@ -108,9 +109,9 @@ class MergePieces:
             if piece:
                 pieces.append(piece)
                 before, at = piece, end
-                piece = found.get(at) or text[at:at + 1]
+                piece = found.get(last - at) or text[at:at + 1]
             else:
-                failed = failed or bytearray(size // 8 + 1)
+                failed = failed or bytearray(len(text) // 8 + 1)
                 failed[at >> 3] |= 1 << (at & 7)
                 at -= len(before)
                 piece = shorter.get(pieces.pop())
@@ -134,9 +135,22 @@ class PieceIds:
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("the model has pieces that go over white space")
         self.cutter = MergePieces({piece: self.model.get_score(i) for piece, i in self.ids.items()})
-        self.words = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+        self.words = re.compile(self._parts())
         self.of_word = _Remembered(self._of_word)
 
+    def _parts(self) -> str:
+        """A pattern for parts of a text that no piece goes beyond.
+
+        Parts start before white space, and where letters and the characters
+        that share pieces with them meet any other character.
+        """
+        bare = [piece.lstrip(SPACE) for piece in self.ids]
+        letters = {c for piece in bare if len(piece) > 1 and any(map(str.isalpha, piece)) for c in piece}
+        if any(letters.intersection(piece) and not letters.issuperset(piece) for piece in bare):
+            return f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+"
+        inside = "".join(map(re.escape, sorted(letters)))
+        return f"{SPACE}*(?:[{inside}]+|[^{inside}{SPACE}]+)|{SPACE}+"
+
     def _of_word(self, word: str) -> bytes:
         ids: list[int] = []
         for piece in self.cutter.cut(word):
