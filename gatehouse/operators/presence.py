@@ -129,30 +129,84 @@ def refresh_device_status(devices: DataFrame, requests: DataFrame, now, timeout_
     return expire_devices(updated, now, timeout_s)
 
 
+def seconds(count: int) -> Column:
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(count))
+
+
+def merge_sessions(spans: DataFrame, timeout_s: int, keys: list[str]) -> DataFrame:
+    """Spans ``(first, last)`` of heartbeats joined, per ``keys``, where at most ``timeout_s`` lies between them."""
+    w = Window.partitionBy(*keys).orderBy("first", "last")
+    before = F.max("last").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(before.isNull() | (F.col("first") > before + seconds(timeout_s)), 1).otherwise(0)
+    runs = spans.withColumn("_opens", opens).withColumn("_run", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy(*keys, "_run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_run")
+
+
+def device_sessions(beats: DataFrame, timeout_s: int = 10) -> DataFrame:
+    """``(sn, first, last)``: each device's maximal runs of heartbeats, from instants ``(sn, received_at)``.
+
+    Runs are found within each hour first. A device's history then passes one
+    task as a few spans an hour, not as all its heartbeats.
+    """
+    instants = beats.select("sn", F.col("received_at").alias("first"), F.col("received_at").alias("last"),
+                            F.date_trunc("hour", "received_at").alias("hour")).dropDuplicates()
+    return merge_sessions(merge_sessions(instants, timeout_s, ["sn", "hour"]).drop("hour"), timeout_s, ["sn"])
+
+
+def transitions(sessions: DataFrame, timeout_s: int = 10) -> DataFrame:
+    """Online at a session's first heartbeat, offline ``timeout_s`` after its last.
+
+    The latter is only known, and given, once some device was heard after that instant.
+    """
+    latest = sessions.select(F.max("last")).scalar()
+    end = F.col("last") + seconds(timeout_s)
+    online = sessions.select("sn", F.lit("online").alias("state"), F.col("first").alias("at"))
+    return online.unionByName(sessions.filter(end < latest).select("sn", F.lit("offline").alias("state"), end.alias("at")))
+
+
 def device_presence(beats: DataFrame, timeout_s: int = 10) -> DataFrame:
-    """Online and offline transitions from heartbeat instants ``(sn, received_at)``.
-
-    A session is a run of heartbeats each at most ``timeout_s`` after the
-    previous one. It goes online at its first heartbeat and offline at its
-    last plus ``timeout_s``, reported only when that instant is before the
-    latest heartbeat of the input. One device's heartbeats are bounded by time
-    (one every few seconds), not by fleet size, so a per-device window stays
-    small as the fleet grows.
+    """Online and offline transitions ``(sn, state, at)`` from heartbeat instants ``(sn, received_at)``."""
+    return transitions(device_sessions(beats, timeout_s), timeout_s)
+
+
+def device_uptime(devices: DataFrame, sessions: DataFrame, timeout_s: int = 10) -> DataFrame:
+    """For each serial and day: seconds online, and how often the device went offline.
+
+    Covers every serial of ``devices`` or ``sessions`` and every day from the
+    first heartbeat to the last. A device is online until ``timeout_s`` after
+    a session's last heartbeat, but not beyond the last heartbeat of all.
     """
-    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(timeout_s))
-    instants = beats.select("sn", "received_at").dropDuplicates()
-    w = Window.partitionBy("sn").orderBy("received_at")
-    marked = instants.withColumns({
-        "_prev": F.lag("received_at").over(w),
-        "_next": F.lead("received_at").over(w),
+    latest = sessions.select(F.max("last")).scalar()
+    end = F.col("last") + seconds(timeout_s)
+    spans = sessions.select("sn", "first", F.least(end, latest).alias("until"), (end < latest).alias("ended"))
+    spans = spans.withColumn("day", F.explode(F.sequence(F.to_date("first"), F.to_date("until"))))
+    midnight = F.col("day").cast("timestamp_ntz")
+    spans = spans.withColumns({"_from": F.greatest("first", midnight), "_to": F.least("until", midnight + F.expr("INTERVAL 1 DAY"))})
+    online = spans.groupBy("day", "sn").agg(
+        (F.sum(F.expr("timestampdiff(MICROSECOND, _from, _to)")) / 1e6).alias("online_seconds"),
+        F.count(F.when(F.col("ended") & (F.col("day") == F.to_date("until")), 1)).alias("went_offline"))
+    days = F.sequence(F.to_date(sessions.select(F.min("first")).scalar()), F.to_date(latest))
+    grid = devices.select("sn").unionByName(sessions.select("sn")).filter("sn IS NOT NULL").distinct().select(F.explode(days).alias("day"), "sn")
+    return grid.join(online, ["day", "sn"], "left").select(
+        "day", "sn", F.coalesce("online_seconds", F.lit(0.0)).alias("online_seconds"),
+        F.coalesce("went_offline", F.lit(0)).cast("bigint").alias("went_offline"))
+
+
+def sweep_each_minute(devices: DataFrame, earliest: Column, latest: Column, timeout_s: int = 10) -> DataFrame:
+    """Devices after a sweep at every whole minute from ``earliest`` to ``latest``.
+
+    An online device goes offline at the first of these minutes that is more
+    than ``timeout_s`` after its last connection. Without a last connection it stays online.
+    """
+    minute = F.expr("INTERVAL 1 MINUTE")
+    start = F.date_trunc("minute", earliest)
+    first_sweep = F.when(start == earliest, start).otherwise(start + minute)
+    swept_at = F.greatest(F.date_trunc("minute", F.col("last_connect_time") + seconds(timeout_s)) + minute, first_sweep).cast("timestamp_ntz")
+    silent = F.coalesce((F.col("online_status") == 1) & F.col("last_connect_time").isNotNull() & (swept_at <= latest), F.lit(False))
+    return devices.withColumns({
+        "online_status": F.when(silent, F.lit(0)).otherwise(F.col("online_status")).cast("smallint"),
+        "updated_at": F.when(silent, swept_at).otherwise(F.col("updated_at")),
     })
-    latest = instants.select(F.max("received_at")).scalar()
-    online = marked.filter(F.col("_prev").isNull() | (F.col("received_at") > F.col("_prev") + gap)).select(
-        "sn", F.lit("online").alias("state"), F.col("received_at").alias("at"))
-    ends = marked.filter(F.col("_next").isNull() | (F.col("_next") > F.col("received_at") + gap))
-    offline = ends.filter(F.col("received_at") + gap < latest).select(
-        "sn", F.lit("offline").alias("state"), (F.col("received_at") + gap).alias("at"))
-    return online.unionByName(offline)
 
 
 def write_devices(devices: DataFrame, path: str) -> None:
@@ -194,6 +248,13 @@ def refresh_device_status_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return _written(spark, refresh_device_status(t.devices, t.api_requests, NOW), "devices_after_tick")
 
 
+def device_uptime_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uptime of the whole fleet for every day of the request log."""
+    t = Tables(spark, tables_dir)
+    sessions = _written(spark, device_sessions(heartbeat_events(heartbeat_posts(t.api_requests))), "device_sessions")
+    return device_uptime(t.devices, sessions)
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 _NEW_ID = ("substr(md5('devices:' || {sn}), 1, 8) || '-' || substr(md5('devices:' || {sn}), 9, 4) || '-4' || "
@@ -272,3 +333,32 @@ UNION ALL
 SELECT sn, 'offline', received_at + INTERVAL 10 SECOND FROM m, mx
 WHERE (nxt IS NULL OR nxt > received_at + INTERVAL 10 SECOND) AND received_at + INTERVAL 10 SECOND < mx.latest
 """
+
+DEVICE_UPTIME_REPORT_SQL = "WITH " + _BEATS + """,
+i AS (SELECT DISTINCT sn, received_at AS beat FROM beats),
+mx AS (SELECT min(beat) AS earliest, max(beat) AS latest FROM i),
+days AS (SELECT CAST(unnest(generate_series(date_trunc('day', earliest), date_trunc('day', latest), INTERVAL 1 DAY)) AS DATE) AS day FROM mx),
+-- Each heartbeat covers the time to the next one, ten seconds at most.
+c AS (SELECT sn, beat, least(beat + INTERVAL 10 SECOND, latest) AS until,
+             lead(beat) OVER (PARTITION BY sn ORDER BY beat) AS nxt, latest FROM i, mx),
+p AS (SELECT sn, beat, least(until, coalesce(nxt, until)) AS until,
+             (nxt IS NULL OR nxt > beat + INTERVAL 10 SECOND) AND beat + INTERVAL 10 SECOND < latest AS ends FROM c),
+g AS (SELECT day, sn FROM days, (SELECT sn FROM devices UNION SELECT sn FROM i))
+SELECT g.day, g.sn,
+       coalesce(sum(greatest(0, epoch_us(least(until, CAST(day + 1 AS TIMESTAMP))) - epoch_us(greatest(beat, CAST(day AS TIMESTAMP))))) FILTER (p.sn IS NOT NULL), 0) / 1e6 AS online_seconds,
+       count(*) FILTER (ends AND CAST(until AS DATE) = day) AS went_offline
+FROM g LEFT JOIN p ON p.sn = g.sn AND CAST(beat AS DATE) <= day AND CAST(until AS DATE) >= day
+GROUP BY ALL
+"""
+
+STREAM_LIVE_PRESENCE_SQL = ("WITH " + _BEATS + "," + _REPORTS + ",\nevents AS (SELECT * FROM beats UNION ALL SELECT * FROM reports),"
+                            + _upsert_sql("events") + """,
+clock AS (SELECT min(received_at) AS earliest, max(received_at) AS latest FROM api_requests),
+-- Every minute at which the sweep runs.
+sweeps AS (SELECT unnest(generate_series(date_trunc('minute', earliest), latest, INTERVAL 1 MINUTE)) AS minute, earliest FROM clock),
+gone AS (SELECT sn AS gone_sn, min(minute) AS swept_at FROM up JOIN sweeps
+         ON online_status = 1 AND minute >= earliest AND minute > last_connect_time + INTERVAL 10 SECOND GROUP BY sn)
+SELECT id, sn, device_name, device_ip, CAST(CASE WHEN swept_at IS NOT NULL THEN 0 ELSE online_status END AS SMALLINT) AS online_status,
+       last_connect_time, firmware_version, created_at, coalesce(swept_at, updated_at) AS updated_at
+FROM up LEFT JOIN gone ON sn = gone_sn
+""")

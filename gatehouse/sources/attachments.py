@@ -81,13 +81,13 @@ def delete_attachments(files: DataFrame, requests: DataFrame) -> tuple[DataFrame
     """
     reqs = route_requests(requests, "DELETE", path_pattern=r"^/api/upload/[^/]+$").select(
         "request_id", "actor_id", F.regexp_extract("path", r"^/api/upload/([^/?]+)", 1).alias("id"))
-    owned = files.select("id", "uploaded_by", "file_url")
+    owned = files.select("id", "uploaded_by", "file_url", F.lit(True).alias("_here"))
     joined = reqs.join(owned, "id", "left")
     eligible = F.col("actor_id").isNotNull() & (F.col("actor_id") == F.col("uploaded_by"))
     w = Window.partitionBy("id")
     decided = joined.withColumn("_del", F.min(F.when(eligible, F.col("request_id"))).over(w))
     status = (F.when(F.col("actor_id").isNull(), "unauthenticated")
-              .when(F.col("uploaded_by").isNull(), "not_found")
+              .when(F.col("_here").isNull(), "not_found")
               .when(F.col("request_id") > F.col("_del"), "not_found")
               .when(F.col("request_id") == F.col("_del"), "deleted")
               .otherwise("unauthorised"))

@@ -64,14 +64,22 @@ BODY_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(body: Column) -> Column:
-    """True when ``body`` parses as one JSON object (NULL bodies are not).
+    """True when ``body`` is one JSON object and nothing else (NULL bodies are not).
 
-    The parser stops at the object's end; set between two fields of another
-    object, a body with anything but white space after it gives other keys.
+    Spark's readers stop at the object's end and let some text pass that is
+    not JSON, each in its own way, so a body must satisfy three of them: parsed
+    strictly it gives fields, in an array it is the only item, and between two
+    fields of another object it leaves those two alone.
     """
+    fields = F.from_json(body, "map<string,string>", STRICT_JSON)
+    items = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
     inside = F.json_object_keys(F.concat(F.lit('{"k":'), body, F.lit(',"z":0}')))
-    return F.coalesce(F.json_object_keys(body).isNotNull() & (inside == F.array(F.lit("k"), F.lit("z"))), F.lit(False))
+    return F.coalesce(F.json_object_keys(body).isNotNull() & fields.isNotNull() & (items == 1)
+                      & (inside == F.array(F.lit("k"), F.lit("z"))), F.lit(False))
 
 
 def body_has(body: Column, field: str) -> Column:

@@ -1,4 +1,4 @@
-"""Heartbeats as streams: the devices table kept current, and presence transitions.
+"""The devices table kept current from the heartbeat stream.
 
 ``stream_apply_heartbeats`` upserts each micro-batch into a versioned devices
 table: batch ``n`` reads the newest committed version before ``n``, applies
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.operators.presence import (
-    APPLY_HEARTBEATS_SQL, DEVICE_COLUMNS, DEVICE_PRESENCE_SQL, device_presence, heartbeat_events, latest_per_serial, upsert_devices,
+    APPLY_HEARTBEATS_SQL, DEVICE_COLUMNS, heartbeat_events, latest_per_serial, upsert_devices,
 )
-from gatehouse.streaming.sources import batch_folder, run_until_drained, table_stream
+from gatehouse.streaming.sources import run_until_drained, table_stream
 
 LAST_APPLIED = "last_request_id"
 
@@ -45,9 +45,9 @@ def _heartbeat_posts(requests: DataFrame) -> DataFrame:
     return requests.filter((F.col("method") == "POST") & (F.col("path") == "/v1/connect"))
 
 
-def apply_heartbeat_batch(current: DataFrame, posts: DataFrame) -> DataFrame:
+def apply_event_batch(current: DataFrame, events: DataFrame) -> DataFrame:
     """One micro-batch upsert guarded by the last applied ``request_id`` per serial."""
-    latest = latest_per_serial(heartbeat_events(posts))
+    latest = latest_per_serial(events)
     seen = current.select("sn", F.col(LAST_APPLIED).alias("_seen"))
     fresh = latest.join(seen, "sn", "left").filter(F.col("_seen").isNull() | (F.col("request_id") > F.col("_seen")))
     fresh = fresh.drop("_seen")
@@ -66,7 +66,7 @@ def stream_apply_heartbeats(devices: DataFrame, requests: DataFrame, table_path:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         before = [v for v in committed_versions(spark, table_path) if v < batch_id]
         current = spark.read.parquet(version_path(table_path, max(before)))
-        apply_heartbeat_batch(current, batch).write.mode("overwrite").parquet(version_path(table_path, batch_id))
+        apply_event_batch(current, heartbeat_events(batch)).write.mode("overwrite").parquet(version_path(table_path, batch_id))
 
     run_until_drained(_heartbeat_posts(requests), upsert, checkpoint)
 
@@ -76,26 +76,6 @@ def current_devices(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(version_path(table_path, newest)).select(*DEVICE_COLUMNS)
 
 
-def stream_device_presence(requests: DataFrame, beats_path: str, checkpoint: str) -> None:
-    """Keep the per-device heartbeat instants, one folder per micro-batch.
-
-    Transitions are a function of each device's instants, placed by
-    ``received_at`` whatever order they arrived in; see :func:`presence_table`.
-    """
-
-    def keep(batch: DataFrame, batch_id: int) -> None:
-        heartbeat_events(batch).select("sn", "received_at").write.mode("overwrite").parquet(
-            batch_folder(beats_path, batch_id))
-
-    run_until_drained(_heartbeat_posts(requests), keep, checkpoint)
-
-
-def presence_table(spark: SparkSession, beats_path: str, out_path: str, timeout_s: int = 10) -> DataFrame:
-    transitions = device_presence(spark.read.parquet(beats_path), timeout_s)
-    transitions.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
-
-
 # ---------------------------------------------------------------- jobs
 
 def stream_apply_heartbeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,14 +88,5 @@ def stream_apply_heartbeats_job(spark: SparkSession, tables_dir: str) -> DataFra
     return current_devices(spark, f"{folder}/devices")
 
 
-def stream_device_presence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from gatehouse.session import run_folder
-
-    folder = run_folder(spark, "stream_presence")
-    stream_device_presence(table_stream(spark, tables_dir, "api_requests"), f"{folder}/beats", f"{folder}/checkpoint")
-    return presence_table(spark, f"{folder}/beats", f"{folder}/presence")
-
-
 # Drained, the heartbeat stream must equal the batch heartbeat fold.
 STREAM_APPLY_HEARTBEATS_SQL = APPLY_HEARTBEATS_SQL
-STREAM_DEVICE_PRESENCE_SQL = DEVICE_PRESENCE_SQL

@@ -19,7 +19,8 @@ from gatehouse.streaming.heartbeats import stream_apply_heartbeats_job
 
 def test_json_object_bodies(spark):
     bodies = {'{"a":1}\n': True, '{"a":1}\t ': True, " {}": True, '{"a":{"b":2}}': True, '{"a":1}}': False, '{"a":1} {"b":2}': False,
-              '{"a":1': False, "[1]": False, '"x"': False, "": False, None: False, '{"a":1},"c":{}': False}
+              '{"a":1': False, "[1]": False, '"x"': False, "": False, None: False, '{"a":1},"c":{}': False,
+              "{'a':1}": False, '{"a":"line\nend"}': False, '{"a":1},"z":0}': False, '{"a":NaN}': False, '{"a":"x\\ny"}': True, '{}': True}
     rows = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", is_json_object(F.col("body")).alias("ok")).collect()
     assert {r.body: r.ok for r in rows} == bodies
 

@@ -20,7 +20,7 @@ MODULES = [
     "gatehouse.sources.attachments", "gatehouse.sources.payloads", "gatehouse.operators.presence", "gatehouse.changes.settings",
     "gatehouse.changes.holidays", "gatehouse.changes.users", "gatehouse.changes.devices",
     "gatehouse.changes.groups", "gatehouse.streaming.scans",
-    "gatehouse.streaming.heartbeats", "gatehouse.streaming.dashboard", "gatehouse.streaming.attendance",
+    "gatehouse.streaming.heartbeats", "gatehouse.streaming.presence", "gatehouse.streaming.dashboard", "gatehouse.streaming.attendance",
 ]
 
 
