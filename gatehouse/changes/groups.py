@@ -2,9 +2,10 @@
 
 Group names and group devices are unique, and so is a membership's
 (group, user) pair. Creates whose checks only involve one key use a
-first-valid-request-per-key window; creates and edits whose checks involve
-several keys, or values other rows may free, are replayed per group of
-interacting requests (see :mod:`gatehouse.plans.sequence`).
+first-valid-request-per-key window; creates that claim several keys are settled
+in rounds (see :mod:`gatehouse.plans.joins`); edits whose checks involve
+values other rows may free are replayed per group of interacting requests
+(see :mod:`gatehouse.plans.sequence`).
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from gatehouse.changes.common import first_wins, last_given, path_requests, writ
 from gatehouse.functions.ids import is_uuid, uuid_from
 from gatehouse.functions.text import non_empty
 from gatehouse.functions.times import HOUR_MINUTE, normalise_time
+from gatehouse.plans.joins import kept, look_up, settle_claims
 from gatehouse.plans.sequence import edge_frame, node, replay_components, request_node, value_or_none
 from gatehouse.sources.requests import (
     body_has, field_type, is_boolean_field, is_json_object, parse_body, route_requests,
@@ -35,52 +37,34 @@ def _filled(c) -> F.Column:
 
 # ------------------------------------------------------------ create groups
 
-CREATE_OUTCOME = "request_id bigint, status string, group_name string, device_id string, id string"
-
-
-def _create_fold(pdf):
-    import pandas as pd
-
-    names, devices, out = set(), set(), []
-    for r in pdf.itertuples(index=False):
-        if not r.valid:
-            status = "invalid"
-        elif r.name_stored or r.group_name in names:
-            status = "name_taken"
-        elif not r.device_known:
-            status = "device_not_found"
-        elif r.device_stored or r.device_id in devices:
-            status = "device_has_group"
-        else:
-            status = "created"
-            names.add(r.group_name)
-            devices.add(r.device_id)
-        out.append((r.request_id, status, value_or_none(r.group_name), value_or_none(r.device_id),
-                    r.new_id if status == "created" else None))
-    return pd.DataFrame(out, columns=["request_id", "status", "group_name", "device_id", "id"])
-
-
 def create_groups(groups: DataFrame, devices: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New groups, one per device, with unique names; outcomes and the table after."""
     r = parse_body(route_requests(requests, "POST", "/api/group"), "POST /api/group")
     valid = F.col("body_ok") & _filled(F.col("b.group_name")) & _filled(F.col("b.device_id"))
-    r = r.select("request_id", "received_at", valid.alias("valid"), F.col("b.group_name").alias("group_name"),
-                 F.col("b.device_id").alias("device_id"), F.col("b.description").alias("description"),
-                 uuid_from("access_groups", "request_id").alias("new_id"))
-    names = groups.select("group_name", F.lit(True).alias("name_stored")).dropDuplicates(["group_name"])
-    held = groups.select("device_id", F.lit(True).alias("device_stored")).dropDuplicates(["device_id"])
-    known = devices.select(F.col("id").alias("device_id"), F.lit(True).alias("device_known")).dropDuplicates()
-    r = r.join(names, "group_name", "left").join(held, "device_id", "left").join(known, "device_id", "left")
-    r = r.fillna(False, ["name_stored", "device_stored", "device_known"])
-    live = r.filter("valid")
-    edges = (edge_frame(live, request_node(), node("name", "group_name"))
-             .unionByName(edge_frame(live, request_node(), node("dev", "device_id"))))
-    outcomes = replay_components(r, edges, _create_fold, CREATE_OUTCOME)
-    made = outcomes.filter(F.col("status") == "created").select("request_id").join(r, "request_id").select(
-        F.col("new_id").alias("id"), "group_name", F.when(F.col("description") != "", F.col("description")).alias("description"),
+    r = kept(r.select("request_id", "received_at", valid.alias("valid"), F.col("b.group_name").alias("group_name"),
+                      F.col("b.device_id").alias("device_id"), F.col("b.description").alias("description")), "group_requests")
+    names = groups.filter("group_name IS NOT NULL").select("group_name", F.lit(True).alias("name_stored")).distinct()
+    known = devices.select(F.col("id").alias("device_id"), F.lit(True).alias("device_known")).distinct()
+    held = groups.filter("device_id IS NOT NULL").select("device_id", F.lit(True).alias("device_stored")).distinct()
+    r = look_up(r, names, "group_name")
+    r = kept(look_up(kept(r, "group_requests"), known.join(held, "device_id", "left"), "device_id"), "group_requests")
+    open_ = r.filter("valid AND name_stored IS NULL AND device_known AND device_stored IS NULL")
+    winners = kept(settle_claims(open_, ["group_name", "device_id"]), "created_groups")
+    # A group created earlier has the request's name; one created later has not.
+    by_name = winners.select("group_name", F.col("request_id").alias("named_by"))
+    r = look_up(r, by_name, "group_name")
+    status = (F.when(~F.col("valid"), "invalid")
+              .when(F.col("name_stored") | F.coalesce(F.col("named_by") < F.col("request_id"), F.lit(False)), "name_taken")
+              .when(F.col("device_known").isNull(), "device_not_found")
+              .when(F.coalesce(F.col("named_by") == F.col("request_id"), F.lit(False)), "created").otherwise("device_has_group"))
+    decided = kept(r.withColumn("status", status).withColumn(
+        "id", F.when(F.col("status") == "created", uuid_from("access_groups", "request_id"))), "group_outcomes")
+    made = decided.filter("status = 'created'").select(
+        "id", "group_name", F.when(F.col("description") != "", F.col("description")).alias("description"),
         F.lit(True).alias("is_active"), "device_id", F.col("received_at").alias("created_at"),
         F.col("received_at").alias("updated_at"))
-    return outcomes, groups.select(*GROUP_COLUMNS).unionByName(made)
+    return (decided.select("request_id", "status", "group_name", "device_id", "id"),
+            groups.select(*GROUP_COLUMNS).unionByName(made))
 
 
 # --------------------------------------------------------------- memberships
