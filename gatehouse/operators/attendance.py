@@ -34,9 +34,22 @@ def _missed(users: DataFrame, logs: DataFrame, day: dt.date, upper: Column) -> D
         .filter((F.col("device_date_time") >= lo) & (F.col("device_date_time") < hi) & (F.col("device_date_time") <= upper))
         .select("user_id").dropDuplicates(["user_id"])
     )
-    with_email = users.select("id", "name", "email", "user_id").filter(F.col("email").isNotNull())
-    # A NULL badge never equals a scanned badge, so such rows are always reported.
-    return with_email.join(badges, "user_id", "left_anti").select("id", "name", "email")
+    return absent_days(users, badges.withColumn("day", date_literal(day)), F.array(date_literal(day))).drop("day")
+
+
+def absent_days(users: DataFrame, present: DataFrame, days: Column) -> DataFrame:
+    """``(day, id, name, email)`` of rows with an email for each of ``days`` without their badge in ``present (user_id, day)``.
+
+    Badges meet their users once, with the days they were seen on; only then
+    are the other days written out. A NULL badge equals no scanned badge, so
+    its rows are always listed and never shuffled.
+    """
+    seen = present.filter("user_id IS NOT NULL").groupBy("user_id").agg(F.collect_set("day").alias("_seen"))
+    with_email = users.select("id", "name", "email", "user_id").filter("email IS NOT NULL")
+    badged = with_email.filter("user_id IS NOT NULL").join(seen, "user_id", "left").withColumn(
+        "_days", F.when(F.col("_seen").isNull(), days).otherwise(F.array_except(days, "_seen")))
+    unbadged = with_email.filter("user_id IS NULL").withColumn("_days", days)
+    return badged.drop("_seen").unionByName(unbadged).select(F.explode("_days").alias("day"), "id", "name", "email")
 
 
 def missed_punch_ins(users: DataFrame, logs: DataFrame, day, start_time: str) -> DataFrame:
@@ -60,10 +73,7 @@ def backfill_missed_punch_ins(users: DataFrame, logs: DataFrame, from_day, to_da
     present = scans.filter(F.col("device_date_time") <= day_plus_time(F.col("day"), F.lit(start_time))).select(
         "day", "user_id"
     ).dropDuplicates(["day", "user_id"])
-    candidates = users.select("id", "name", "email", "user_id").filter(F.col("email").isNotNull()).withColumn(
-        "day", F.explode(days)
-    )
-    return candidates.join(present, ["day", "user_id"], "left_anti").select("day", "id", "name", "email")
+    return absent_days(users, present, days)
 
 
 def missed_punch_outbox(missed: DataFrame, day) -> DataFrame:
@@ -105,6 +115,38 @@ def daily_attendance_alerts(settings: DataFrame, users: DataFrame, logs: DataFra
     return missed_punch_outbox(missed, d)
 
 
+ATTENDANCE_COUNTS = ["present_days", "late_days", "absent_days", "extra_days"]
+
+
+def attendance_summary(users: DataFrame, logs: DataFrame, settings: DataFrame, holidays: DataFrame, from_day, to_day) -> DataFrame:
+    """Per badge: days present, late, absent and worked off schedule, and seconds between each day's first and last scan.
+
+    Working days are those of the range that are neither a holiday nor one of
+    the active schedule's weekly holidays (0 Sunday to 6 Saturday). Without an
+    active schedule there are no rows.
+    """
+    lo, hi = _day(from_day), _day(to_day)
+    schedule = active_settings(settings)
+    start = schedule.select("work_start_time").scalar()
+    calendar = schedule.select("weekly_holidays", F.explode(F.sequence(date_literal(lo), date_literal(hi))).alias("day")).filter(
+        ~F.coalesce(F.array_contains("weekly_holidays", F.dayofweek("day") - 1), F.lit(False)))
+    calendar = calendar.join(holidays.select(F.col("holiday_date").alias("day")), "day", "left_anti")
+    working_days = calendar.select(F.collect_set("day")).scalar()
+    scans = logs.select("user_id", "device_date_time").filter(
+        F.col("user_id").isNotNull() & (F.col("device_date_time") >= ts_literal(lo)) & (F.col("device_date_time") < ts_literal(hi + dt.timedelta(days=1))))
+    daily = scans.groupBy("user_id", F.to_date("device_date_time").alias("day")).agg(
+        F.min("device_date_time").alias("first"), F.max("device_date_time").alias("last")).withColumn("works", F.array_contains(working_days, F.col("day")))
+    late = F.col("first") > day_plus_time(F.col("day"), start)
+    sums = daily.groupBy("user_id").agg(
+        F.count_if("works").alias("present_days"), F.count_if(F.col("works") & late).alias("late_days"), F.count_if(~F.col("works")).alias("extra_days"),
+        (F.sum(F.expr("timestampdiff(MICROSECOND, first, last)")) / 1e6).alias("seconds_on_site"))
+    people = users.select("user_id").filter(F.col("user_id").isNotNull() & start.isNotNull()).distinct().join(sums, "user_id", "left")
+    present = F.coalesce("present_days", F.lit(0))
+    return people.withColumn("absent_days", F.size(working_days) - present).select(
+        "user_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ATTENDANCE_COUNTS],
+        F.coalesce("seconds_on_site", F.lit(0.0)).alias("seconds_on_site"))
+
+
 def list_holidays(holidays: DataFrame) -> DataFrame:
     """All holidays in date order. The calendar is a fixed, tiny table."""
     w = Window.orderBy(F.col("holiday_date").asc())
@@ -146,6 +188,12 @@ def backfill_missed_punch_ins_job(spark: SparkSession, tables_dir: str) -> DataF
     return backfill_missed_punch_ins(t.users, t.device_access_logs, BACKFILL_FROM, BACKFILL_TO, CHECK_START)
 
 
+def attendance_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attendance of every badge in October."""
+    t = Tables(spark, tables_dir)
+    return attendance_summary(t.users, t.device_access_logs, t.attendance_settings, t.attendance_holidays, BACKFILL_FROM, BACKFILL_TO)
+
+
 def missed_punch_outbox_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the day's outbox, replace its partition, and read the partition back."""
     from gatehouse.session import run_folder
@@ -228,3 +276,18 @@ WITH k AS (SELECT DISTINCT key FROM (SELECT id AS key FROM attendance_holidays U
 SELECT k.key, h.id IS NOT NULL AS found, h.holiday_date, h.reason, h.created_at
 FROM k LEFT JOIN attendance_holidays h ON h.id = k.key
 """
+
+ATTENDANCE_SUMMARY_SQL = """
+WITH s AS (SELECT * FROM attendance_settings WHERE is_active ORDER BY id LIMIT 1),
+days AS (SELECT CAST(d AS DATE) AS day, NOT list_contains(s.weekly_holidays, CAST(dayofweek(d) AS INTEGER))
+                AND CAST(d AS DATE) NOT IN (SELECT holiday_date FROM attendance_holidays) AS works, s.work_start_time AS opens
+         FROM range(DATE '2026-10-01', DATE '2026-11-01', INTERVAL 1 DAY) r(d), s),
+b AS (SELECT DISTINCT user_id FROM users WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, CAST(device_date_time AS DATE) AS day, min(device_date_time) AS a, max(device_date_time) AS z
+      FROM device_access_logs GROUP BY ALL)
+SELECT b.user_id, count(*) FILTER (works AND a IS NOT NULL) AS present_days,
+       count(*) FILTER (works AND a > CAST(days.day AS TIMESTAMP) + CAST(opens AS INTERVAL)) AS late_days,
+       count(*) FILTER (works AND a IS NULL) AS absent_days, count(*) FILTER (NOT works AND a IS NOT NULL) AS extra_days,
+       coalesce(sum(epoch_us(z) - epoch_us(a)), 0) / 1e6 AS seconds_on_site
+FROM b CROSS JOIN days LEFT JOIN f ON f.user_id = b.user_id AND f.day = days.day GROUP BY ALL
+"""

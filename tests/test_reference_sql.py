@@ -15,7 +15,7 @@ from oracle import diff, duck
 
 MODULES = [
     "gatehouse.operators.reports", "gatehouse.operators.attendance", "gatehouse.operators.people",
-    "gatehouse.operators.access", "gatehouse.operators.devices", "gatehouse.operators.groups", "gatehouse.operators.probes",
+    "gatehouse.operators.access", "gatehouse.operators.integrity", "gatehouse.sources.history", "gatehouse.operators.devices", "gatehouse.operators.groups", "gatehouse.operators.probes",
     "gatehouse.sources.ingest", "gatehouse.sources.conform", "gatehouse.sources.requests",
     "gatehouse.sources.attachments", "gatehouse.sources.payloads", "gatehouse.operators.presence", "gatehouse.changes.settings",
     "gatehouse.changes.holidays", "gatehouse.changes.users", "gatehouse.changes.devices",

@@ -12,6 +12,7 @@ from oracle import rows_of_spark
 from gatehouse.operators.presence import apply_heartbeats, device_presence, heartbeat_events, transitions
 from gatehouse.sources.ingest import ingest_scans
 from gatehouse.sources.tables import SCHEMAS, Tables
+from gatehouse.streaming.attendance import missed_so_far, stream_missed_punch_ins
 from gatehouse.streaming.heartbeats import current_devices, stream_apply_heartbeats
 from gatehouse.streaming.presence import (
     live_devices, read_sessions, stream_device_presence, stream_live_presence, stream_live_presence_job,
@@ -132,3 +133,23 @@ def test_live_presence_in_any_batches_equals_one_batch(spark, small_dir, out_dir
         _land(small_dir, landing, parts)
         stream_live_presence(t.devices, table_stream(spark, landing, "api_requests", max_files_per_trigger=1), table, ck)
     assert _same(live_devices(spark, table), stream_live_presence_job(spark, small_dir))
+
+
+def test_missed_punch_ins_count_late_arrivals_before_the_cut_off(spark, out_dir):
+    """Made-up scans of three people; work starts at nine."""
+    landing, path, ck = (os.path.join(out_dir, x) for x in ("landing", "days", "ck"))
+    at = lambda text: dt.datetime.fromisoformat(f"2026-10-{text}")
+    settings = spark.createDataFrame([(1, "09:00:00", "17:00:00", [], True, at("01"))], SCHEMAS["attendance_settings"])
+    users = spark.createDataFrame([(f"u{b}", b, f"{b}@x.org", None, "A", b, None, "staff", None, None, 0, 0, None, None) for b in "123"], SCHEMAS["users"])
+    scan = lambda i, badge, made, arrived: (str(i), "A", "n", badge, "left", at(made), at(arrived))
+    batches = [
+        [scan(1, "1", "05 08:00", "05 08:00")],
+        [scan(2, "2", "05 07:00", "05 09:00"), scan(3, "3", "05 08:00", "05 09:00:00.001")],
+        [scan(4, "1", "06 08:00", "06 08:00")],
+    ]
+    seen = []
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, SCHEMAS["device_access_logs"]).coalesce(1).write.parquet(f"{landing}/device_access_logs_{i}.parquet")
+        stream_missed_punch_ins(settings, table_stream(spark, landing, "device_access_logs"), path, ck)
+        seen.append(sorted((r.day.day, r.id, r.closed) for r in missed_so_far(settings, users, path).collect()))
+    assert seen == [[(5, "u2", False), (5, "u3", False)], [(5, "u3", True)], [(5, "u3", True), (6, "u2", False), (6, "u3", False)]]
