@@ -23,6 +23,33 @@ def path_requests(requests: DataFrame, method: str, prefix: str, suffix: str = "
     return df.withColumn("path_id", F.regexp_extract(F.regexp_replace("path", r"\?.*$", ""), pattern, 1))
 
 
+# The request that deletes a row which stays.
+NEVER = (1 << 63) - 1
+
+
+def with_gone(table: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
+    """``table`` with ``gone``, the first of ``deletes (id, request_id)`` that names the row, or :data:`NEVER`."""
+    if deletes is None:
+        return table if "gone" in table.columns else table.withColumn("gone", F.lit(NEVER))
+    first = deletes.groupBy("id").agg(F.min("request_id").alias("gone"))
+    return table.join(first, "id", "left").fillna(NEVER, ["gone"])
+
+
+def as_of(queries: DataFrame, key: str, versions: DataFrame, column: str) -> DataFrame:
+    """``queries`` with ``column``, the newest value of ``versions (key, since, value)`` when the request came.
+
+    Queries and versions of a key pass one task in order, so a key with many of
+    both costs their sum. Without a version by then the value is NULL.
+    """
+    asked = queries.filter(F.col(key).isNotNull()).select(F.col(key).alias("_k"), F.col("request_id").alias("_at")).distinct()
+    known = versions.select(F.col("key").alias("_k"), F.col("since").alias("_at"), F.struct("value").alias("_v"), F.lit(0).alias("_asks"))
+    line = known.unionByName(asked.withColumn("_asks", F.lit(1)), allowMissingColumns=True)
+    w = Window.partitionBy("_k").orderBy("_at", "_asks").rowsBetween(Window.unboundedPreceding, 0)
+    answers = line.withColumn("_v", F.last("_v", ignorenulls=True).over(w)).filter("_asks = 1").select(
+        F.col("_k").alias(key), F.col("_at").alias("request_id"), F.col("_v.value").alias(column))
+    return queries.join(answers, [key, "request_id"], "left")
+
+
 def first_wins(df: DataFrame, keys: list[str], eligible: Column, flag: str = "_first") -> DataFrame:
     """Flag the eligible request with the lowest ``request_id`` per key.
 

@@ -56,8 +56,8 @@ def _patch_fold(pdf):
     return pd.DataFrame(out, columns=["request_id", "id", "status", *fields])
 
 
-def patch_devices(devices: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Device edits: non-empty text fields and an integer status; serials stay unique."""
+def device_edits(requests: DataFrame) -> DataFrame:
+    """What each device edit request sets."""
     reqs = path_requests(requests, "PUT", "/v1/connect").withColumnRenamed("path_id", "id")
     body = F.col("body")
     ok = is_json_object(body)
@@ -68,7 +68,11 @@ def patch_devices(devices: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
         cols[f"new_{f}"] = v
     cols["set_online_status"] = ok & is_integer_field(body, "online_status")
     cols["new_online_status"] = F.get_json_object(body, "$.online_status").try_cast("smallint")
-    reqs = reqs.select(*[c.alias(n) for n, c in cols.items()])
+    return reqs.select(*[c.alias(n) for n, c in cols.items()])
+
+
+def apply_device_edits(devices: DataFrame, reqs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Outcomes of edits in arrival order, and the devices afterwards."""
     rows = devices.select("id", *[F.col(f).alias(f"init_{f}") for f in
                                   ["sn", "device_name", "device_ip", "online_status", "firmware_version", "updated_at"]],
                           F.lit(True).alias("found"))
@@ -89,6 +93,11 @@ def patch_devices(devices: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
     return outcomes, table
 
 
+def patch_devices(devices: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Device edits: non-empty text fields and an integer status; serials stay unique."""
+    return apply_device_edits(devices, device_edits(requests))
+
+
 def delete_devices(devices: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Device deletes by id; groups, enrolments and logs keep their references."""
     reqs = path_requests(requests, "DELETE", "/v1/connect").withColumnRenamed("path_id", "id")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.changes.common import first_wins, last_given, path_requests, written
+from gatehouse.changes.common import first_wins, last_given, path_requests, with_gone, written
 from gatehouse.functions.ids import is_uuid, uuid_from
 from gatehouse.functions.text import non_empty
 from gatehouse.functions.times import HOUR_MINUTE, normalise_time
@@ -69,6 +69,17 @@ def create_groups(groups: DataFrame, devices: DataFrame, requests: DataFrame) ->
 
 # --------------------------------------------------------------- memberships
 
+def new_copies(copies: DataFrame, added: DataFrame) -> DataFrame:
+    """``copies`` with one for each new member and group device that has none yet."""
+    have = copies.select(F.col("master_user_id").alias("user_id"), "device_sn", F.lit(True).alias("_copy")).dropDuplicates()
+    wanted = added.join(have, ["user_id", "device_sn"], "left").filter(F.col("_copy").isNull())
+    wanted = first_wins(wanted, ["user_id", "device_sn"], F.lit(True)).filter("_first")
+    rows = wanted.select(F.col("user_id").alias("master_user_id"), "device_sn", "name", "wiegand_flag", "admin_auth",
+                         F.lit(None).cast("string").alias("image_left"), F.lit(None).cast("string").alias("image_right"),
+                         F.col("received_at").alias("created_at"))
+    return copies.select(*COPY_COLUMNS).unionByName(rows)
+
+
 def add_memberships(members: DataFrame, copies: DataFrame, groups: DataFrame, devices: DataFrame, users: DataFrame,
                     requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """New memberships and device copies of the members; outcomes and both tables after."""
@@ -93,14 +104,7 @@ def add_memberships(members: DataFrame, copies: DataFrame, groups: DataFrame, de
     added = r.filter(F.col("status") == "added")
     new_members = added.select("id", "group_id", "user_id", F.lit(True).alias("is_allowed"),
                                F.col("received_at").alias("created_at"))
-    have = copies.select(F.col("master_user_id").alias("user_id"), "device_sn", F.lit(True).alias("_copy")).dropDuplicates()
-    wanted = added.join(have, ["user_id", "device_sn"], "left").filter(F.col("_copy").isNull())
-    wanted = first_wins(wanted, ["user_id", "device_sn"], F.lit(True)).filter("_first")
-    new_copies = wanted.select(F.col("user_id").alias("master_user_id"), "device_sn", "name", "wiegand_flag", "admin_auth",
-                               F.lit(None).cast("string").alias("image_left"), F.lit(None).cast("string").alias("image_right"),
-                               F.col("received_at").alias("created_at"))
-    return (outcomes, members.select(*MEMBER_COLUMNS).unionByName(new_members),
-            copies.select(*COPY_COLUMNS).unionByName(new_copies))
+    return outcomes, members.select(*MEMBER_COLUMNS).unionByName(new_members), new_copies(copies, added)
 
 
 PATCH_MEMBER_OUTCOME = "request_id bigint, id string, status string, group_id string, user_id string, is_allowed boolean"
@@ -139,15 +143,19 @@ def _member_fold(pdf):
     return pd.DataFrame(out, columns=["request_id", "id", "status", "group_id", "user_id", "is_allowed"])
 
 
-def patch_memberships(members: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Membership edits; a resulting pair held by another membership is refused."""
+def member_edits(requests: DataFrame) -> DataFrame:
+    """What each membership edit request sets."""
     reqs = path_requests(requests, "PUT", "/api/group/members").withColumnRenamed("path_id", "id")
     body = F.col("body")
     ok = is_json_object(body)
     user = F.get_json_object(body, "$.user_id")
-    reqs = reqs.select("request_id", "id", ok.alias("ok"), (ok & user.isNotNull()).alias("set_user"), user.alias("new_user"),
+    return reqs.select("request_id", "id", ok.alias("ok"), (ok & user.isNotNull()).alias("set_user"), user.alias("new_user"),
                        (ok & is_boolean_field(body, "is_allowed")).alias("set_allowed"),
                        F.get_json_object(body, "$.is_allowed").try_cast("boolean").alias("new_allowed"))
+
+
+def apply_member_edits(members: DataFrame, reqs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Outcomes of edits in arrival order, and the memberships afterwards."""
     rows = members.select("id", F.col("group_id").alias("init_group"), F.col("user_id").alias("init_user"),
                           F.col("is_allowed").alias("init_allowed"), F.lit(True).alias("found"))
     reqs = reqs.join(rows, "id", "left").withColumn("found", F.coalesce("found", F.lit(False)))
@@ -174,6 +182,11 @@ def patch_memberships(members: DataFrame, requests: DataFrame) -> tuple[DataFram
     return outcomes, table
 
 
+def patch_memberships(members: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Membership edits; a resulting pair held by another membership is refused."""
+    return apply_member_edits(members, member_edits(requests))
+
+
 def delete_memberships(members: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Delete memberships by a list of ids, saying which existed."""
     wanted = ids.select(F.col("key").alias("id")).dropDuplicates()
@@ -204,8 +217,8 @@ def load_access_rules(rules: DataFrame, groups: DataFrame, requests: DataFrame)
     days = F.col("b.days")
     days_ok = F.coalesce(field_type(body, "days").startswith("ARRAY") & (F.size(days) > 0), F.lit(False)) & \
         F.coalesce(F.size(_days_check(days)) == 0, F.lit(False))
-    known = groups.select(F.col("id").alias("group_id"), F.lit(True).alias("_group")).dropDuplicates()
-    r = r.withColumn("group_id", F.col("b.group_id")).join(known, "group_id", "left")
+    known = with_gone(groups).select(F.col("id").alias("group_id"), "gone").dropDuplicates(["group_id"])
+    r = r.withColumn("group_id", F.col("b.group_id")).join(known, "group_id", "left").withColumn("_group", F.when(F.col("request_id") < F.col("gone"), True))
     status = (F.when(~F.col("body_ok") | ~_filled(F.col("b.rule_name")) | start.isNull() | end.isNull(), "invalid")
               .when(days_given & ~days_ok, "bad_days").when(F.col("_group").isNull(), "group_not_found")
               .otherwise("created"))
@@ -240,9 +253,10 @@ def patch_access_rules(rules: DataFrame, groups: DataFrame, requests: DataFrame)
     bad_time = (given["start_time"] & start.isNull()) | (given["end_time"] & end.isNull())
     days = F.col("b.days")
     bad_days = given["days"] & F.coalesce(F.size(days) > 0, F.lit(False)) & F.coalesce(F.size(_days_check(days)) > 0, F.lit(False))
-    known = groups.select(F.col("id").alias("_gid"), F.lit(True).alias("_group")).dropDuplicates()
+    known = with_gone(groups).select(F.col("id").alias("_gid"), "gone").dropDuplicates(["_gid"])
     here = rules.select("id", F.lit(True).alias("_found"))
-    reqs = reqs.join(here, "id", "left").join(known, F.col("b.group_id") == F.col("_gid"), "left")
+    reqs = reqs.join(here, "id", "left").join(known, F.col("b.group_id") == F.col("_gid"), "left").withColumn(
+        "_group", F.when(F.col("request_id") < F.col("gone"), True))
     status = (F.when(F.col("_found").isNull(), "not_found")
               .when(~F.col("body_ok") | ~any_given | only_group | bad_time, "invalid")
               .when(bad_days, "bad_days")
@@ -337,8 +351,8 @@ def _group_fold(pdf):
     return pd.DataFrame(out, columns=["request_id", "id", "status", *fields])
 
 
-def patch_groups(groups: DataFrame, devices: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Group edits: trimmed unique names, cleared empty descriptions, moves to free devices."""
+def group_edits(requests: DataFrame) -> DataFrame:
+    """What each group edit request sets."""
     reqs = path_requests(requests, "PUT", "/api/group").withColumnRenamed("path_id", "id")
     body = F.col("body")
     ok = is_json_object(body)
@@ -353,12 +367,19 @@ def patch_groups(groups: DataFrame, devices: DataFrame, requests: DataFrame) ->
     empty_desc = F.coalesce(desc == "", F.lit(True))
     only_empty_desc = set_desc & empty_desc & ~set_name & ~set_active & ~set_device
     invalid = ~(set_name | set_desc | set_active | set_device) | only_empty_desc | (set_name & (name == ""))
-    reqs = reqs.select(
+    return reqs.select(
         "request_id", "id", "received_at", ok.alias("ok"), invalid.alias("invalid"),
         set_name.alias("set_name"), name.alias("new_name"), set_desc.alias("set_description"),
         F.when(desc != "", desc).alias("new_description"), set_active.alias("set_active"),
         F.get_json_object(body, "$.is_active").try_cast("boolean").alias("new_active"),
         set_device.alias("set_device"), device.alias("new_device"))
+
+
+def apply_group_edits(groups: DataFrame, devices: DataFrame, reqs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Outcomes of edits in arrival order, and the groups afterwards.
+
+    ``devices`` may have a column ``gone``, the request that deleted the device.
+    """
     rows = groups.select("id", *[F.col(f).alias(f"init_{f}") for f in
                                  ["group_name", "description", "is_active", "device_id", "updated_at"]],
                          F.lit(True).alias("found")).dropDuplicates(["id"])
@@ -368,9 +389,9 @@ def patch_groups(groups: DataFrame, devices: DataFrame, requests: DataFrame) ->
                      "new_name", "left")
     reqs = reqs.join(untouched.select(F.col("device_id").alias("new_device"), F.lit(True).alias("device_static"))
                      .dropDuplicates(), "new_device", "left")
-    known = devices.select(F.col("id").alias("new_device"), F.lit(True).alias("device_known")).dropDuplicates()
-    reqs = reqs.join(known, "new_device", "left").fillna(False, ["name_static", "device_static",
-                                                                                    "device_known"])
+    known = with_gone(devices).select(F.col("id").alias("new_device"), "gone").dropDuplicates(["new_device"])
+    reqs = reqs.join(known, "new_device", "left").withColumn("device_known", F.col("request_id") < F.col("gone")).drop("gone").fillna(
+        False, ["name_static", "device_static", "device_known"])
     edges = (edge_frame(reqs, request_node(), node("g", "id"))
              .unionByName(edge_frame(reqs.filter("set_name"), request_node(), node("name", "new_name")))
              .unionByName(edge_frame(reqs.filter("set_device"), request_node(), node("dev", "new_device")))
@@ -386,6 +407,11 @@ def patch_groups(groups: DataFrame, devices: DataFrame, requests: DataFrame) ->
     return outcomes, table
 
 
+def patch_groups(groups: DataFrame, devices: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Group edits: trimmed unique names, cleared empty descriptions, moves to free devices."""
+    return apply_group_edits(groups, devices, group_edits(requests))
+
+
 def delete_groups(groups: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Group deletes by id; rules and memberships are left dangling."""
     reqs = path_requests(requests, "DELETE", "/api/group").withColumnRenamed("path_id", "id")

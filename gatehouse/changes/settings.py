@@ -8,19 +8,20 @@ the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.changes.common import path_requests, written
 from gatehouse.functions.times import HOUR_MINUTE_SECOND, normalise_time
+from gatehouse.plans.paging import rank_all
 from gatehouse.sources.requests import field_type, parse_body, route_requests
 from gatehouse.sources.tables import Tables
 
 SETTINGS_COLUMNS = ["id", "work_start_time", "work_end_time", "weekly_holidays", "is_active", "updated_at"]
 
 
-def add_settings(settings: DataFrame, requests: DataFrame) -> DataFrame:
-    """The settings table after appending every accepted schedule request."""
+def accepted_settings(requests: DataFrame) -> DataFrame:
+    """The schedules that valid requests ask for, without ids."""
     route = "POST /api/attendance-settings"
     parsed = parse_body(route_requests(requests, "POST", "/api/attendance-settings"), route)
     start = normalise_time(F.col("b.work_start_time"), HOUR_MINUTE_SECOND)
@@ -28,13 +29,16 @@ def add_settings(settings: DataFrame, requests: DataFrame) -> DataFrame:
     holidays_type = field_type(F.col("body"), "weekly_holidays")
     int_array = F.coalesce(holidays_type.isin("ARRAY<BIGINT>", "ARRAY<VOID>"), F.lit(False)) & F.coalesce(
         F.forall("b.weekly_holidays", lambda x: x.rlike(r"^-?[0-9]+\z") & x.try_cast("int").isNotNull()), F.lit(False))
-    accepted = parsed.filter(F.col("body_ok") & start.isNotNull() & end.isNotNull() & int_array).select(
+    return parsed.filter(F.col("body_ok") & start.isNotNull() & end.isNotNull() & int_array).select(
         "request_id", start.alias("work_start_time"), end.alias("work_end_time"),
         F.transform("b.weekly_holidays", lambda x: x.cast("int")).alias("weekly_holidays"),
         F.col("received_at").alias("updated_at"))
+
+
+def add_settings(settings: DataFrame, requests: DataFrame) -> DataFrame:
+    """The settings table after appending every accepted schedule request."""
     top = settings.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    # Accepted requests are few (admin actions); ranking them needs one ordered window.
-    appended = accepted.withColumn("id", (top + F.row_number().over(Window.orderBy("request_id"))).cast("int"))
+    appended = rank_all(accepted_settings(requests), [F.col("request_id")]).withColumn("id", (top + F.col("position")).cast("int"))
     newest = appended.select(F.max("id")).scalar()
     merged = settings.select(*SETTINGS_COLUMNS).withColumn("_new", F.lit(False)).unionByName(
         appended.withColumn("is_active", F.lit(True)).withColumn("_new", F.lit(True)).select(*SETTINGS_COLUMNS, "_new"))
@@ -43,12 +47,16 @@ def add_settings(settings: DataFrame, requests: DataFrame) -> DataFrame:
                          "updated_at")
 
 
+def activations(requests: DataFrame) -> DataFrame:
+    """``(request_id, received_at, id)`` of requests to make a schedule the active one."""
+    reqs = path_requests(requests, "PATCH", "/api/attendance-settings", "/status")
+    return reqs.filter(F.col("path_id").rlike(r"^[0-9]+\z")).select(
+        "request_id", "received_at", F.col("path_id").try_cast("int").alias("id"))
+
+
 def activate_settings(settings: DataFrame, requests: DataFrame) -> DataFrame:
     """The settings table after the last valid activation request."""
-    reqs = path_requests(requests, "PATCH", "/api/attendance-settings", "/status")
-    ids = reqs.select("request_id", "received_at", F.col("path_id").try_cast("int").alias("id")).filter(
-        F.col("path_id").rlike(r"^[0-9]+\z"))
-    known = ids.join(settings.select("id"), "id", "left_semi")
+    known = activations(requests).join(settings.select("id"), "id", "left_semi")
     winner = known.select(F.max_by(F.struct("id", "received_at"), "request_id").alias("w"))
     win_id = winner.select("w.id").scalar()
     win_at = winner.select("w.received_at").scalar()

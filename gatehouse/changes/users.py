@@ -30,8 +30,8 @@ def _new_users(rows: DataFrame, values: dict[str, F.Column]) -> DataFrame:
                          for c, f in zip(USER_COLUMNS, SCHEMAS["users"].fields)])
 
 
-def enroll_users(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Scanner enrolments: outcomes and the users table afterwards."""
+def _enrolments(requests: DataFrame) -> DataFrame:
+    """Enrolment requests with whether they are complete and fit the table."""
     r = parse_body(route_requests(requests, "POST", "/v1/add"), "POST /v1/add")
     def b(field: str) -> F.Column:
         return F.col(f"b.{field}")
@@ -40,7 +40,32 @@ def enroll_users(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, Data
         _filled(b("image_left")) & _filled(b("image_right"))
     fits = ~(F.coalesce(F.char_length(b("sn")) > 50, F.lit(False)) | F.coalesce(F.char_length(b("name")) > 100, F.lit(False))
              | F.coalesce(F.char_length(b("id")) > 100, F.lit(False)))
-    r = r.select("*", b("sn").alias("sn"), b("id").alias("user_id"), complete.alias("_complete"), fits.alias("_fits"))
+    return r.select("*", b("sn").alias("sn"), b("id").alias("user_id"), complete.alias("_complete"), fits.alias("_fits"))
+
+
+def enrolment_requests(requests: DataFrame) -> DataFrame:
+    """Enrolments that are accepted if their badge is free on their device."""
+    return _enrolments(requests).filter("_complete AND _fits").select("request_id", "received_at", "sn", "user_id", "b")
+
+
+def enrolment_rows(accepted: DataFrame) -> DataFrame:
+    """The users rows that accepted enrolments add."""
+    def b(field: str) -> F.Column:
+        return F.col(f"b.{field}")
+
+    id_ = uuid_from("users", "request_id")
+    return _new_users(accepted, {
+        "id": id_, "name": b("name"), "sn": F.col("sn"), "user_id": F.col("user_id"), "master_user_id": id_,
+        "role": F.lit("inmate"), "image_left": b("image_left"), "image_right": b("image_right"),
+        "wiegand_flag": F.coalesce(b("wiegand_flag").try_cast("int"), F.lit(0)),
+        "admin_auth": F.coalesce(b("admin_auth").try_cast("int"), F.lit(0)),
+        "created_at": F.col("received_at"), "updated_at": F.col("received_at"),
+    })
+
+
+def enroll_users(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Scanner enrolments: outcomes and the users table afterwards."""
+    r = _enrolments(requests)
     enrolled = users.select("sn", "user_id").dropDuplicates().withColumn("_exists", F.lit(True))
     r = r.join(enrolled, ["sn", "user_id"], "left")
     r = first_wins(r, ["sn", "user_id"], F.col("_complete") & F.col("_fits") & F.col("_exists").isNull())
@@ -51,35 +76,50 @@ def enroll_users(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, Data
     decided = r.withColumn("reason", reason).withColumn("id", F.when(F.col("reason").isNull(), new_id))
     outcomes = decided.select("request_id", F.when(F.col("reason").isNull(), 0).otherwise(1).alias("code"), "reason",
                               "id", "sn", "user_id")
-    added = _new_users(decided.filter(F.col("reason").isNull()), {
-        "id": F.col("id"), "name": b("name"), "sn": F.col("sn"), "user_id": F.col("user_id"), "master_user_id": F.col("id"),
-        "role": F.lit("inmate"), "image_left": b("image_left"), "image_right": b("image_right"),
-        "wiegand_flag": F.coalesce(b("wiegand_flag").try_cast("int"), F.lit(0)),
-        "admin_auth": F.coalesce(b("admin_auth").try_cast("int"), F.lit(0)),
-        "created_at": F.col("received_at"), "updated_at": F.col("received_at"),
-    })
+    added = enrolment_rows(decided.filter(F.col("reason").isNull()))
     return outcomes, users.select(*USER_COLUMNS).unionByName(added)
 
 
-def import_accounts(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Login accounts from registration requests; credentials are never stored."""
+def _accounts(requests: DataFrame) -> DataFrame:
     r = parse_body(route_requests(requests, "POST", "/api/auth"), "POST /api/auth")
     valid = F.col("body_ok") & _filled(F.col("b.name")) & _filled(F.col("b.email")) & \
         F.coalesce(F.col("b.role").isin(*ROLES), F.lit(False))
-    r = r.select("*", F.col("b.email").alias("email"), valid.alias("_valid"))
+    return r.select("*", F.col("b.email").alias("email"), valid.alias("_valid"))
+
+
+def account_requests(requests: DataFrame) -> DataFrame:
+    """Registrations that are accepted if their email is free."""
+    return _accounts(requests).filter("_valid").select("request_id", "received_at", "email", "b")
+
+
+def account_rows(accepted: DataFrame) -> DataFrame:
+    """The users rows that accepted registrations add."""
+    return _new_users(accepted, {
+        "id": uuid_from("users", "request_id"), "name": F.col("b.name"), "email": F.col("email"), "role": F.col("b.role"),
+        "wiegand_flag": F.lit(0), "admin_auth": F.lit(0), "created_at": F.col("received_at"),
+        "updated_at": F.col("received_at"),
+    })
+
+
+def import_accounts(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Login accounts from registration requests; credentials are never stored."""
+    r = _accounts(requests)
     taken = users.select("email").filter(F.col("email").isNotNull()).dropDuplicates().withColumn("_taken", F.lit(True))
     r = first_wins(r.join(taken, "email", "left"), ["email"], F.col("_valid") & F.col("_taken").isNull())
     status = F.when(~F.col("_valid"), "invalid").when(F.col("_first"), "created").otherwise("email_taken")
     decided = r.withColumn("status", status).withColumn(
         "id", F.when(F.col("status") == "created", uuid_from("users", "request_id")))
-    added = _new_users(decided.filter(F.col("status") == "created"), {
-        "id": F.col("id"), "name": F.col("b.name"), "email": F.col("email"), "role": F.col("b.role"),
-        "wiegand_flag": F.lit(0), "admin_auth": F.lit(0), "created_at": F.col("received_at"),
-        "updated_at": F.col("received_at"),
-    })
+    added = account_rows(decided.filter(F.col("status") == "created"))
     return decided.select("request_id", "status", "email", "id"), users.select(*USER_COLUMNS).unionByName(added)
 
 
+def replicate_requests(requests: DataFrame) -> DataFrame:
+    """``(request_id, received_at, source, position, device_id)``: each listed device of requests to copy an enrolment."""
+    r = parse_body(route_requests(requests, "POST", "/api/group/add-group"), "POST /api/group/add-group").filter("body_ok")
+    return r.select("request_id", "received_at", F.col("b.user_id").alias("source"), F.posexplode("b.group_ids").alias("_pos", "device_id")).withColumn(
+        "position", F.col("_pos") + 1).drop("_pos")
+
+
 def replicate_enrolments(users: DataFrame, devices: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Copy a person's enrolment to many devices; whole-request checks first."""
     r = parse_body(route_requests(requests, "POST", "/api/group/add-group"), "POST /api/group/add-group")
@@ -164,11 +204,20 @@ def patch_users(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataF
     return outcomes, table
 
 
-def delete_enrolments(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Scanner deletes of a badge's enrolments on a device."""
+def _badge_deletes(requests: DataFrame) -> DataFrame:
     r = parse_body(route_requests(requests, "POST", "/v1/delete"), "POST /v1/delete")
     complete = F.col("body_ok") & _filled(F.col("b.sn")) & _filled(F.col("b.id"))
-    r = r.select("request_id", F.col("b.sn").alias("sn"), F.col("b.id").alias("id"), complete.alias("_complete"))
+    return r.select("request_id", F.col("b.sn").alias("sn"), F.col("b.id").alias("id"), complete.alias("_complete"))
+
+
+def enrolment_deletes(requests: DataFrame) -> DataFrame:
+    """``(sn, user_id, request_id)`` of complete deletes of a badge on a device."""
+    return _badge_deletes(requests).filter("_complete").select("sn", F.col("id").alias("user_id"), "request_id")
+
+
+def delete_enrolments(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Scanner deletes of a badge's enrolments on a device."""
+    r = _badge_deletes(requests)
     counts = users.groupBy("sn", F.col("user_id").alias("id")).agg(F.count(F.lit(1)).alias("_rows"))
     r = first_wins(r.join(counts, ["sn", "id"], "left"), ["sn", "id"], F.col("_complete") & F.col("_rows").isNotNull())
     code = F.when(~F.col("_complete"), 10000).when(F.col("_first"), 0).otherwise(30006)
@@ -178,8 +227,7 @@ def delete_enrolments(users: DataFrame, requests: DataFrame) -> tuple[DataFrame,
     return outcomes, users.select(*USER_COLUMNS).join(gone, ["sn", "user_id"], "left_anti").select(*USER_COLUMNS)
 
 
-def delete_users(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Admin deletes by users id from the user and member routes, without cascade."""
+def _id_deletes(requests: DataFrame) -> DataFrame:
     plain = path_requests(requests, "DELETE", "/api/users").select("request_id", F.col("path_id").alias("id"),
                                                                    F.lit(True).alias("_named"))
     grouped = path_requests(requests, "DELETE", "/api/users/with-group").select(
@@ -187,7 +235,17 @@ def delete_users(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, Data
     member = path_requests(requests, "DELETE", "/api/group/members").select(
         "request_id", query_param(F.col("path"), "user_id").alias("id"))
     member = member.withColumn("_named", _filled(F.col("id")))
-    reqs = plain.unionByName(grouped).unionByName(member)
+    return plain.unionByName(grouped).unionByName(member)
+
+
+def user_deletes(requests: DataFrame) -> DataFrame:
+    """``(id, request_id)`` of deletes that name a users row."""
+    return _id_deletes(requests).filter("_named").select("id", "request_id")
+
+
+def delete_users(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Admin deletes by users id from the user and member routes, without cascade."""
+    reqs = _id_deletes(requests)
     present = users.select("id", F.lit(True).alias("_here"))
     r = first_wins(reqs.join(present, "id", "left"), ["id"], F.col("_named") & F.coalesce("_here", F.lit(False)))
     status = F.when(~F.col("_named"), "invalid").when(F.col("_first"), "deleted").otherwise("not_found")
