@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 import re
 from collections import Counter
 
@@ -244,3 +245,57 @@ def _compare(spark, folder, out_dir):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_tables_equal_one_by_one(spark, scale, out_dir):
     _compare(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale), out_dir)
+
+
+def _crowded_log(seed: int) -> dict[str, list[tuple]]:
+    """Made-up tables of a few rows and a log in which nearly every request meets the effects of others."""
+    rnd = random.Random(seed)
+    at = dt.datetime(2026, 10, 1)
+    uid = lambda kind, i: f"{kind}0000000-0000-4000-8000-{i:012}"
+    some = lambda kind, n: uid(kind, rnd.randrange(n))
+    serial, badge, email = (lambda: rnd.choice("ABCDEF")), (lambda: rnd.choice("123")), (lambda: rnd.choice(["a@x.org", "b@x.org"]))
+    day = lambda: f"2026-12-{rnd.randrange(1, 6):02}"
+    routes = [
+        lambda: ("POST", "/v1/connect", {"sn": serial()}), lambda: ("POST", "/v1/connect", {"sn": serial()}),
+        lambda: ("POST", "/v1/device/updateStatus", {"sn": serial(), "online_status": rnd.randrange(2), "device_ip": "ip"}),
+        lambda: ("PUT", f"/v1/connect/{some('d', 4)}", rnd.choice([{"sn": serial()}, {"sn": serial()}, {"device_ip": "own"}, {"online_status": 0}])),
+        lambda: ("DELETE", f"/v1/connect/{some('d', 12)}", None),
+        lambda: ("POST", "/v1/add", {"sn": serial(), "id": badge(), "name": "n", "image_left": "x", "image_right": "y"}),
+        lambda: ("POST", "/v1/delete", {"sn": serial(), "id": badge()}),
+        lambda: ("POST", "/api/auth", {"name": "n", "email": email(), "role": "staff"}),
+        lambda: ("POST", "/api/group/add-group", {"user_id": some("a", 5), "group_ids": list({some("d", 4) for _ in range(2)})}),
+        lambda: ("PUT", f"/api/users/update-user/{some('a', 5)}", {"name": f"n{rnd.randrange(99)}"}),
+        lambda: ("DELETE", f"/api/users/{some('a', 20)}", None),
+        lambda: ("POST", "/api/group", {"group_name": rnd.choice("PQRS"), "device_id": some("d", 4)}),
+        lambda: ("PUT", f"/api/group/{some('b', 3)}", rnd.choice([{"group_name": rnd.choice("PQRS")}, {"device_id": some("d", 4)}, {"is_active": False}])),
+        lambda: ("DELETE", f"/api/group/{some('b', 12)}", None),
+        lambda: ("POST", "/api/group/members", {"group_id": some("b", 3), "user_id": some("a", 5)}),
+        lambda: ("PUT", f"/api/group/members/{some('c', 3)}", {"user_id": some("a", 5)}),
+        lambda: ("POST", "/api/group/rules", {"group_id": some("b", 3), "rule_name": "r", "start_time": "08:00", "end_time": "9:00"}),
+        lambda: ("POST", "/api/holiday/bulk", {"holidays": [{"holiday_date": day(), "reason": "x"}, {"holiday_date": day()}]}),
+        lambda: ("PUT", f"/api/holiday/{rnd.randrange(1, 4)}", {"holiday_date": day()}), lambda: ("DELETE", f"/api/holiday/{rnd.randrange(1, 9)}", None),
+        lambda: ("POST", "/api/attendance-settings", {"work_start_time": "9:00", "work_end_time": "17:00", "weekly_holidays": [0]}),
+        lambda: ("PATCH", f"/api/attendance-settings/{rnd.randrange(1, 6)}/status", None),
+    ]
+    log = []
+    for i in range(300):
+        method, path, body = rnd.choice(routes)()
+        log.append((i + 1, at + dt.timedelta(seconds=i), method, path, "10.0.0.1", None, body and json.dumps(body)))
+    user = lambda i: (uid("a", i), f"n{i}", "a@x.org" if i == 0 else None, None, "ABC"[i % 3], str(1 + i % 3), None if i == 4 else uid("a", i // 2), "inmate",
+                      "x", "y", 0, 0, at, at)
+    return {
+        "devices": [(uid("d", i), "ABCD"[i], None, None, 1, at, "1.0.0", at, at) for i in range(4)],
+        "users": [user(i) for i in range(5)],
+        "access_groups": [(uid("b", i), "PQR"[i], None, True, uid("d", i), at, at) for i in range(3)],
+        "group_users": [(uid("c", i), uid("b", i), uid("a", i), True, at) for i in range(3)],
+        "access_rules": [], "device_access_logs": [], "purchase_order_files": [], "system_info": [],
+        "attendance_settings": [(1, "09:00:00", "17:00:00", [0], True, at)],
+        "attendance_holidays": [(i, dt.date(2026, 12, i), None, at) for i in (1, 2, 3)], "api_requests": log,
+    }
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_crowded_logs_equal_one_by_one(spark, seed, out_dir):
+    for name, rows in _crowded_log(seed).items():
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(os.path.join(out_dir, f"{name}.parquet"))
+    _compare(spark, out_dir, out_dir)
