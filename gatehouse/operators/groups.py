@@ -150,6 +150,22 @@ def lookup_groups(groups: DataFrame, keys: DataFrame | None) -> DataFrame:
     return lookup_by_keys(groups, keys, "id", GROUP_COLUMNS[1:])
 
 
+def lookup_access_rules(rules: DataFrame, groups: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """Each distinct key with its active rule and the name of the rule's group; other rules are hidden."""
+    names = groups.select(F.col("id").alias("group_id"), "group_name")
+    named = rules.filter("is_active").join(names, "group_id", "left")
+    return lookup_by_keys(named, keys, "id", ["group_id", "group_name", "rule_name", "days", "start_time", "end_time", "allow_cross_midnight",
+                                              "is_active", "created_at", "updated_at"])
+
+
+def lookup_memberships(members: DataFrame, groups: DataFrame, users: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """Each distinct key with its membership, the name of its group if that is active, and its user."""
+    names = groups.filter("is_active").select(F.col("id").alias("group_id"), "group_name")
+    people = users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"), "email", "role")
+    named = members.join(names, "group_id", "left").join(people, "user_id", "left")
+    return lookup_by_keys(named, keys, "id", ["group_id", "group_name", "user_id", "user_name", "email", "role", "is_allowed", "created_at"])
+
+
 # ---------------------------------------------------------------- jobs
 
 def _serials(t: Tables) -> DataFrame:
@@ -197,6 +213,23 @@ def lookup_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookup_groups(t.access_groups, keys)
 
 
+def _with_unknown(table: DataFrame) -> DataFrame:
+    """The table's ids and its groups' ids, of which the latter find nothing."""
+    return table.select(F.col("id").alias("key")).unionByName(table.select(F.col("group_id").alias("key"))).filter("key IS NOT NULL")
+
+
+def lookup_access_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored rules by id, with ids that name no rule among them."""
+    t = Tables(spark, tables_dir)
+    return lookup_access_rules(t.access_rules, t.access_groups, _with_unknown(t.access_rules))
+
+
+def lookup_memberships_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored memberships by id, with ids that name no membership among them."""
+    t = Tables(spark, tables_dir)
+    return lookup_memberships(t.group_users, t.access_groups, t.users, _with_unknown(t.group_users))
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 SEARCH_GROUPS_SQL = """
@@ -267,3 +300,16 @@ WITH k AS (SELECT DISTINCT key FROM (SELECT group_id AS key FROM group_users UNI
 SELECT k.key, g.id IS NOT NULL AS found, g.group_name, g.description, g.is_active, g.device_id, g.created_at, g.updated_at
 FROM k LEFT JOIN access_groups g ON g.id = k.key
 """
+
+LOOKUP_ACCESS_RULES_SQL = """
+WITH k AS (SELECT id AS key FROM access_rules UNION SELECT group_id FROM access_rules WHERE group_id IS NOT NULL)
+SELECT k.key, r.id IS NOT NULL AS found, r.group_id, g.group_name, r.rule_name, r.days, r.start_time, r.end_time, r.allow_cross_midnight,
+       r.is_active, r.created_at, r.updated_at
+FROM k LEFT JOIN access_rules r ON r.id = k.key AND r.is_active LEFT JOIN access_groups g ON g.id = r.group_id
+"""
+
+LOOKUP_MEMBERSHIPS_SQL = """
+WITH k AS (SELECT id AS key FROM group_users UNION SELECT group_id FROM group_users WHERE group_id IS NOT NULL)
+SELECT k.key, m.id IS NOT NULL AS found, m.group_id, g.group_name, m.user_id, u.name AS user_name, u.email, u.role, m.is_allowed, m.created_at
+FROM k LEFT JOIN group_users m ON m.id = k.key LEFT JOIN access_groups g ON g.id = m.group_id AND g.is_active LEFT JOIN users u ON u.id = m.user_id
+"""

@@ -10,6 +10,7 @@ import pytest
 
 from gatehouse.operators.access import audit_access_decisions
 from gatehouse.operators.identity import unify_people, unify_people_job
+from gatehouse.operators.unusual import flag_unusual_scans
 from gatehouse.plans.components import contract
 from gatehouse.sources.tables import SCHEMAS, Tables
 
@@ -81,3 +82,16 @@ def test_decisions_at_the_edges(spark):
     logs = T("device_access_logs", [(str(i), sn, "n", badge, "left", dt.datetime.fromisoformat(at), day) for i, (sn, badge, at) in enumerate(scans)])
     out = audit_access_decisions(logs, devices, groups, members, users, rules).collect()
     assert {int(r.id): r.decision for r in out} == dict(enumerate(scans.values())) and len(out) == len(scans)
+
+
+def test_planted_scans_rank_above_usual_ones(spark):
+    """Made-up scans: 30 people with two doors and office hours each, and four scans out of place."""
+    at = lambda day, hour: dt.datetime(2026, 10, 1 + day, hour, 5)
+    usual = [(f"s{p}-{d}-{h}", f"door{p % 10 + h % 2}", "n", f"b{p}", "left", at(d, h), None) for p in range(30) for d in range(20) for h in (8, 17)]
+    planted = [(f"odd{p}", f"door{(p + 5) % 10}", "n", f"b{p}", "left", at(3, 3), None) for p in range(4)]
+    others = [("new", "door1", "n", "newcomer", "left", at(3, 3), None), ("none", "door1", "n", None, "left", at(3, 3), None)]
+    out = {r.id: r for r in flag_unusual_scans(spark.createDataFrame(usual + planted + others, SCHEMAS["device_access_logs"])).collect()}
+    assert len(out) == len(usual + planted + others)
+    assert {i for i, r in out.items() if r.unusual} == {p[0] for p in planted}
+    assert min(out[p[0]].score for p in planted) > max(out[u[0]].score for u in usual)
+    assert out["none"].score == 0
