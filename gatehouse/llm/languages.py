@@ -80,30 +80,43 @@ class LanguageModel:
         return np.add.reduceat(self.log[cells] * inside[:, None], at), np.searchsorted(at, offsets)
 
     def mixtures(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's proportions in its best set of languages. Every text has a word."""
+        """Each text's proportions in its best set of languages, and that set's value. Every text has a word.
+
+        A text is left out of larger sets once no mixture at all could make up for their penalty.
+        """
         count, bags = np.diff(first), first[:-1]
         top = words.max(1, keepdims=True)
         likely = np.exp(np.maximum(words - top, -60))
         base = np.add.reduceat(top[:, 0].astype(float), bags)
 
-        def fitted(share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def fitted(share: np.ndarray, some: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Proportions of ``some`` texts, their fit, and a bound on the fit of any mixture."""
+            n = count[some]
+            own, heads = likely[np.repeat(some, count)], np.cumsum(n) - n
             for _ in range(ROUNDS):
-                joint = likely * np.repeat(share, count, 0)
+                joint = own * np.repeat(share, n, 0)
                 total = joint.sum(1, keepdims=True) + 1e-300
-                share = np.add.reduceat(joint / total, bags) / count[:, None]
-            return share, base + np.add.reduceat(np.log((likely * np.repeat(share, count, 0)).sum(1) + 1e-300), bags)
-
-        full, _ = fitted(np.full((len(count), len(self.names)), 1 / len(self.names)))
+                share = np.add.reduceat(joint / total, heads) / n[:, None]
+            total = (own * np.repeat(share, n, 0)).sum(1, keepdims=True) + 1e-300
+            fit = base[some] + np.add.reduceat(np.log(total[:, 0]), heads)
+            # The logarithm is concave, so moving all weight to one language gains no more than this.
+            gain = n * np.log(np.maximum((np.add.reduceat(own / total, heads) / n[:, None]).max(1), 1))
+            return share, fit, fit + gain
+
+        full, _, most = fitted(np.full((len(count), len(self.names)), 1 / len(self.names)), np.ones(len(count), bool))
         rank = np.argsort(np.argsort(-full, 1, kind="stable"), 1)
-        best, value = full, np.full(len(count), -np.inf)
+        best, value = full.copy(), np.full(len(count), -np.inf)
         for size in range(1, len(self.names) + 1):
-            start = np.where(rank < size, full + 1e-6, 0)
-            share, fit = fitted(start / start.sum(1, keepdims=True))
-            fit -= PENALTY * size * np.log(count + 1) / 2
-            better = fit > value
-            if not better.any():
+            penalty = PENALTY * size * np.log(count + 1) / 2
+            some = most - penalty > value
+            if not some.any():
                 break
-            best, value = np.where(better[:, None], share, best), np.where(better, fit, value)
+            start = np.where(rank < size, full + 1e-6, 0)[some]
+            share, fit, _ = fitted(start / start.sum(1, keepdims=True), some)
+            fit -= penalty[some]
+            better = fit > value[some]
+            at = np.flatnonzero(some)[better]
+            best[at], value[at] = share[better], fit[better]
         return best, value
 
 

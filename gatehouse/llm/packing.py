@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,8 @@ from gatehouse.llm.common import kept_by_worker, map_arrow, read_text_table
 
 END_ID = 0
 WINDOW = 1024
+# White space of this many characters in a row goes to ``tokenizers``; ``tiktoken`` overflows its stack at about a million.
+LONG_SPACE = 100_000
 # How the vocabulary's pre-tokenizer splits text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_SCHEMA = "doc_id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -41,7 +44,7 @@ class TokenIds:
 
     The vocabulary runs in ``tiktoken``, which gives the same ids in about an
     eighth of the time; ``tokenizers`` takes the texts that hold a special
-    string.
+    string or very much white space in a row.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -59,13 +62,17 @@ class TokenIds:
     def of_text(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if any(s in text for s in self.special):
+        if any(s in text for s in self.special) or _has_long_space(text):
             ids = self.full.encode(text, add_special_tokens=False).ids
         else:
             ids = self.fast.encode_ordinary(text)
         return np.array(ids, "<u4").tobytes()
 
 
+def _has_long_space(text: str) -> bool:
+    return len(text) >= LONG_SPACE and any(m.end() - m.start() >= LONG_SPACE for m in re.finditer(r"\s+", text))
+
+
 def _bytes_by_symbol() -> dict[str, int]:
     """Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -10,8 +10,8 @@ compared. For the others, a suffix array is built for each shard of owners, to
 the depth of a window. An owner with more text than a shard takes is split into
 blocks of windows instead, and only blocks that differ are compared, window by
 window, over all tasks. In suffix order, the previous and the next smaller position
-of a suffix tell its longest earlier match, and the larger ones its longest later
-match.
+of a suffix tell its longest earlier match. Where that has the length of a window,
+the window and the place it was first met at are both repeated.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ LENGTH = 400
 GRAM = 32
 # Bytes of stretches in one suffix array; small ones sort faster, as they stay in the processor's cache.
 SHARD_BYTES = 1 << 19
+# Texts are cut into stretches in blocks of about this size, as each byte needs some twenty 64-bit values.
+CUT_BYTES = 1 << 18
 # Windows in one block of an owner that is too large for a suffix array.
 BLOCK_WINDOWS = 14
 
@@ -95,8 +97,8 @@ def window_blocks(content: np.ndarray, begin: np.ndarray, windows: np.ndarray, l
             "whole": hashed(at[first], at[end - 1] + length, away[first] * (width + 1) + end - first), "hashes": hashed(at, at + length, away)}
 
 
-def suffix_classes(content: np.ndarray, depth: int) -> np.ndarray:
-    """Each suffix's place in suffix order to ``depth`` bytes; suffixes equal that far share a place.
+def suffix_classes(content: np.ndarray, depth: int) -> dict[int, np.ndarray]:
+    """Each suffix's place in suffix order to 1, 2, 4, ... and at last ``depth`` bytes; suffixes equal that far share a place.
 
     Prefix doubling from eight bytes on; suffixes that are already apart from
     all others are not sorted again.
@@ -114,7 +116,8 @@ def suffix_classes(content: np.ndarray, depth: int) -> np.ndarray:
     rank[n] = -1
     open_ = order[~(head & np.append(head[1:], True))]
     known = 8
-    while known < depth and len(open_):
+    levels = {size: key >> np.uint64(64 - 8 * size) for size in (1, 2, 4)} | {8: rank[:n].astype(np.int32)}
+    while known < depth:
         step = min(known, depth - known)
         pair = (rank[open_] << 32) | (rank[np.minimum(open_ + step, n)] + 1)
         by = np.argsort(pair)
@@ -126,21 +129,44 @@ def suffix_classes(content: np.ndarray, depth: int) -> np.ndarray:
         rank[open_] = major + np.maximum.accumulate(np.where(head, place, 0)) - np.maximum.accumulate(np.where(group, place, 0))
         open_ = open_[~(head & np.append(head[1:], True))]
         known += step
-    return rank[:n]
+        levels[known] = rank[:n].astype(np.int32)
+    return levels
 
 
-def matches(places: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each position has an earlier and a later match to the full depth.
+def common_lengths(levels: dict[int, np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many bytes the suffixes at ``a`` and ``b`` share, up to the depth of ``levels``, which both must reach."""
+    depth = max(levels)
+    shared = np.where(levels[depth][a] == levels[depth][b], depth, 0)
+    rest = np.flatnonzero(shared == 0)
+    a, b, found = a[rest], b[rest], np.zeros(len(rest), np.int64)
+    for size in sorted(levels, reverse=True)[1:]:
+        places = levels[size]
+        found += size * (places[a + found] == places[b + found])
+    shared[rest] = found
+    return shared
 
-    A suffix's longest earlier match starts at the previous or next smaller
-    position in suffix order. It has full depth if one of them shares the
-    suffix's place, which fails only for the smallest position there.
+
+def previous_factors(levels: dict[int, np.ndarray], positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The length of each position's longest earlier match, and which of ``positions`` it starts at (-1: none).
+
+    ``positions`` ascend and have the full depth behind them; only matches that start at one of them count. Of all
+    earlier positions, the nearest ones on both sides in suffix order share most.
     """
-    order = np.argsort((places << 32) | positions)
-    same = places[order][1:] == places[order][:-1]
-    earlier, later = np.zeros(len(places), bool), np.zeros(len(places), bool)
-    earlier[order[1:]], later[order[:-1]] = same, same
-    return earlier, later
+    order = np.argsort(levels[max(levels)][positions], kind="stable")
+    before, behind, waiting = [-1] * len(order), [-1] * len(order), []
+    for i in order.tolist():
+        while waiting and waiting[-1] > i:
+            behind[waiting.pop()] = i
+        if waiting:
+            before[i] = waiting[-1]
+        waiting.append(i)
+    length, source = np.zeros(len(order), np.int64), np.full(len(order), -1)
+    for smaller in (np.array(before, np.int64), np.array(behind, np.int64)):
+        some = np.flatnonzero(smaller >= 0)
+        shared = common_lengths(levels, positions[some], positions[smaller[some]])
+        longer = shared > length[some]
+        length[some[longer]], source[some[longer]] = shared[longer], smaller[some[longer]]
+    return length, source
 
 
 def _runs(flags: np.ndarray) -> list[dict[str, int]]:
@@ -183,7 +209,7 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, text_col: str = "tex
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = PowerTable()
         for batch in batches:
-            for a, b, content, offsets in text_blocks(batch.column(1)):
+            for a, b, content, offsets in text_blocks(batch.column(1), CUT_BYTES):
                 found = stretches(content, offsets, length, table)
                 owners = batch.column(0).slice(a, b - a).take(pa.array(found.pop("text")))
                 yield pa.RecordBatch.from_arrays([owners, *(pa.array(c) for c in found.values())],
@@ -213,8 +239,10 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, text_col: str = "tex
         count = rows.windows.to_numpy()
         at = np.concatenate([[0], np.cumsum(count)])
         own = np.arange(at[-1]) + np.repeat(begin - at[:-1], count)
-        earlier, later = matches(suffix_classes(content, length)[own], own)
-        return pd.DataFrame({"owner": rows.owner, "stretch": rows.stretch, "runs": [_runs((earlier | later)[a:b]) for a, b in zip(at, at[1:])]})
+        factors, source = previous_factors(suffix_classes(content, length), own)
+        again = factors >= length
+        again[source[again]] = True
+        return pd.DataFrame({"owner": rows.owner, "stretch": rows.stretch, "runs": [_runs(again[a:b]) for a, b in zip(at, at[1:])]})
 
     ship_by_value()
     pair = "array<struct<first:long,last:long>>"
@@ -261,4 +289,4 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str
 def remove_repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats for 400 bytes or more, and a digest of the rest."""
     return remove_repeated_passages(read_text_table(spark, tables_dir, "documents")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.octet_length("kept").cast("long").alias("n_kept"))

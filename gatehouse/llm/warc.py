@@ -10,6 +10,7 @@ a payload that no column asks for is passed over without being decoded.
 from __future__ import annotations
 
 import gzip
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -36,6 +37,11 @@ HEADER_COLUMNS = {
 SCHEMA = ", ".join(f"{c} string" for c in HEADER_COLUMNS) + ", payload_bytes long, payload binary"
 
 
+def store_uri(path: str) -> str:
+    """The path as Arrow knows it; ``s3a`` and ``s3n`` are Hadoop's names for ``s3``."""
+    return re.sub("^s3[an]://", "s3://", path)
+
+
 class FileGroup(InputPartition):
     def __init__(self, paths: list[str]):
         self.paths = paths
@@ -58,7 +64,7 @@ class WarcReader(DataSourceReader):
             self.wanted[header] = values if before is None else before if values is None else before & values
 
     def partitions(self) -> list[FileGroup]:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = fs.FileSystem.from_uri(store_uri(self.path))
         info = store.get_file_info(root)
         found = [info] if info.is_file else store.get_file_info(fs.FileSelector(root, recursive=True))
         groups, room = [[]], PARTITION_BYTES
@@ -71,7 +77,7 @@ class WarcReader(DataSourceReader):
         return [FileGroup(g) for g in groups]
 
     def read(self, partition: FileGroup) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = fs.FileSystem.from_uri(store_uri(self.path))
         types = {"payload_bytes": pa.int64(), "payload": pa.binary()}
         schema = pa.schema([(c, types.get(c, pa.string())) for c in self.columns])
         rows, size = [], 0

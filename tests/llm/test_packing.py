@@ -58,3 +58,11 @@ def test_level_minimises_the_sum_of_squares():
         assert squares(packer.best_level(length)) == min(map(squares, levels))
         list(packer.add(0, bytes(4 * length)))
     assert (packer.levels[:16] * np.arange(16)).sum() < 0.05 * 5000 * 8  # few tokens stay in open windows
+
+
+def test_very_long_white_space(tokenizer):
+    file = default_tokenizer_file()
+    with open(file, encoding="utf-8") as f:
+        ids = TokenIds(f.read())
+    text = "a" + " \n" * 600_000 + "b"
+    assert np.frombuffer(ids.of_text(text), "<u4").tolist() == ids.full.encode(text, add_special_tokens=False).ids

@@ -3,9 +3,10 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from gatehouse.llm.languages import identify_languages, identify_languages_job, train_languages
+from gatehouse.llm.languages import PENALTY, ROUNDS, LanguageModel, identify_languages, identify_languages_job, train_languages
 from gatehouse.llm.quality import FEATURES, THRESHOLD, fit, score_quality, score_quality_job, train_quality
 
 
@@ -54,3 +55,38 @@ def test_odd_texts(spark):
     assert len(scores) == 7 and all(0 <= r.score <= 1 for r in scores)
     assert all(r.score >= THRESHOLD for r in score_quality(docs, train_quality(docs, labels.limit(0))).collect())
     assert score_quality(docs.limit(0), None).count() == identify_languages(docs.limit(0), train_languages(learn)).count() == 0
+
+
+def test_mixtures_are_the_best_of_all_sizes_whatever_stands_beside_them():
+    rng = np.random.default_rng(1)
+    model = LanguageModel(pa.table({"lang": ["a", "b", "c", "d"], "cell": [0, 1, 2, 3], "n": [1, 1, 1, 1]}))
+    for _ in range(40):
+        count = rng.integers(1, 60, 12)
+        first = np.append(0, np.cumsum(count))
+        home = rng.integers(0, 4, (first[-1], 1))
+        words = np.where(rng.random((first[-1], 4)) < 0.3, -3.0, -9.0) + 4.0 * (np.arange(4) == home) * (rng.random((first[-1], 1)) < 0.7)
+        shares, values = model.mixtures(words, first)
+        for i in range(len(count)):
+            part = words[first[i]:first[i + 1]]
+            alone, value = model.mixtures(part, np.array([0, len(part)]))
+            assert shares[i] == pytest.approx(alone[0]) and values[i] == pytest.approx(value[0])
+            assert value[0] == pytest.approx(_best_value(part))
+
+
+def _best_value(words):
+    """Expectation-maximisation for one text, with every number of languages tried."""
+
+    def fitted(share):
+        for _ in range(ROUNDS):
+            joint = np.exp(words) * share
+            share = (joint / joint.sum(1, keepdims=True)).mean(0)
+        return share, np.log((np.exp(words) * share).sum(1)).sum()
+
+    full, _ = fitted(np.full(4, 0.25))
+    values = []
+    for size in range(1, 5):
+        start = np.zeros(4)
+        start[np.argsort(-full, kind="stable")[:size]] = 1
+        start *= full + 1e-6
+        values.append(fitted(start / start.sum())[1] - PENALTY * size * np.log(len(words) + 1) / 2)
+    return max(values)

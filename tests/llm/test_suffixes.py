@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from gatehouse.llm import suffixes
-from gatehouse.llm.suffixes import remove_repeated_passages, remove_repeated_passages_job, suffix_classes
+from gatehouse.llm.suffixes import previous_factors, remove_repeated_passages, remove_repeated_passages_job, suffix_classes
 
 
 def brute_force(rows, length):
@@ -31,7 +31,9 @@ def brute_force(rows, length):
 def test_tables_match_brute_force(spark, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
-    assert sorted(map(tuple, remove_repeated_passages_job(spark, folder).collect()), key=repr) == brute_force(rows, 400)
+    got = remove_repeated_passages_job(spark, folder).collect()
+    assert sorted((tuple(r)[:5] for r in got), key=repr) == brute_force(rows, 400)
+    assert all(r.n_kept == r.n_bytes - r.n_removed for r in got)
 
 
 def test_shared_and_periodic_passages(spark):
@@ -65,8 +67,19 @@ def test_a_context_in_very_many_texts_is_split(spark, monkeypatch):
 
 def test_suffix_order():
     content = bytes(random.Random(2).choices(b"ab", k=600)) + b"abab" * 40
-    places = suffix_classes(np.frombuffer(content, np.uint8), 50)
+    places = suffix_classes(np.frombuffer(content, np.uint8), 50)[50]
     inner = range(len(content) - 50)
     by_text = sorted(inner, key=lambda i: content[i:i + 50])
     assert [content[i:i + 50] for i in sorted(inner, key=lambda i: places[i])] == [content[i:i + 50] for i in by_text]
     assert len({places[i] for i in inner}) == len({content[i:i + 50] for i in inner})
+
+
+def test_longest_previous_factors():
+    rng = random.Random(3)
+    for content in (bytes(rng.choices(b"ab", k=150)) + b"abab" * 20, b"\0" * 90, bytes(rng.choices(b"abcd\0", k=250)) * 2):
+        for positions in (range(len(content) - 49), sorted(rng.sample(range(len(content) - 49), 30))):
+            length, source = previous_factors(suffix_classes(np.frombuffer(content, np.uint8), 50), np.array(positions))
+            shared = lambda i, j: len(os.path.commonprefix([content[i:i + 50], content[j:j + 50]]))
+            for k, i in enumerate(positions):
+                assert length[k] == max([shared(i, j) for j in positions[:k]], default=0)
+                assert source[k] == -1 if not length[k] else source[k] < k and shared(i, positions[source[k]]) == length[k]

@@ -3,7 +3,7 @@ from __future__ import annotations
 import base64
 import hashlib
 
-from gatehouse.llm.warc import archive_pages, read_warc
+from gatehouse.llm.warc import archive_pages, archive_pages_job, read_warc, store_uri
 
 # Made-up pages: copies, nulls, text that looks like a record, line ends, a repeated row.
 PAGES = [
@@ -48,3 +48,18 @@ def test_filters_and_columns(spark, out_dir):
 def test_empty_table(spark, out_dir):
     archive_pages(spark.createDataFrame([], "page_id long, url string, html string"), f"{out_dir}/e")
     assert read_warc(spark, f"{out_dir}/e").count() == 0
+
+
+def test_hadoop_names_of_object_stores():
+    assert [store_uri(p) for p in ("s3a://b/s3a://x", "s3n://b", "s3://b", "file:///s3a", "/tmp/x")] == ["s3://b/s3a://x", "s3://b", "s3://b", "file:///s3a", "/tmp/x"]
+
+
+def test_report_of_archived_pages(spark, out_dir):
+    rows = [(3, "u3", "same é"), (1, "u1", "same é"), (2, "u2", None), (5, None, ""), (4, "u4\nx", "other\r\n\r\nWARC/1.1\r\n"), (9, "u", "same é")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{out_dir}/pages.parquet")
+    first, expected = {}, []
+    for page, _, html in sorted(rows):
+        payload = (html or "").encode()
+        origin = first.setdefault(payload, page)
+        expected.append((page, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *(("response", None) if origin == page else ("revisit", origin))))
+    assert sorted(map(tuple, archive_pages_job(spark, out_dir).collect())) == expected
