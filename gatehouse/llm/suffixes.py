@@ -146,26 +146,39 @@ def common_lengths(levels: dict[int, np.ndarray], a: np.ndarray, b: np.ndarray)
     return shared
 
 
+def nearest_smaller(values: np.ndarray) -> np.ndarray:
+    """For each value, the index of the nearest smaller one before it; -1 if there is none.
+
+    All values look back at once. One that meets a larger value goes on from
+    where that one has got to, as nothing between is smaller.
+    """
+    found = np.arange(-1, len(values) - 1)
+    open_ = np.flatnonzero(values[found] > values) if len(values) else found
+    open_ = open_[found[open_] >= 0]
+    while len(open_):
+        at = found[found[open_]]
+        found[open_] = at
+        open_ = open_[(at >= 0) & (values[at] > values[open_])]
+    return found
+
+
 def previous_factors(levels: dict[int, np.ndarray], positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The length of each position's longest earlier match, and which of ``positions`` it starts at (-1: none).
 
-    ``positions`` ascend and have the full depth behind them; only matches that start at one of them count. Of all
-    earlier positions, the nearest ones on both sides in suffix order share most.
+    ``positions`` ascend and have the full depth behind them; only matches that
+    start at one of them count. Of all earlier positions, the nearest ones on
+    both sides in suffix order share most.
     """
-    order = np.argsort(levels[max(levels)][positions], kind="stable")
-    before, behind, waiting = [-1] * len(order), [-1] * len(order), []
-    for i in order.tolist():
-        while waiting and waiting[-1] > i:
-            behind[waiting.pop()] = i
-        if waiting:
-            before[i] = waiting[-1]
-        waiting.append(i)
-    length, source = np.zeros(len(order), np.int64), np.full(len(order), -1)
-    for smaller in (np.array(before, np.int64), np.array(behind, np.int64)):
-        some = np.flatnonzero(smaller >= 0)
-        shared = common_lengths(levels, positions[some], positions[smaller[some]])
-        longer = shared > length[some]
-        length[some[longer]], source[some[longer]] = shared[longer], smaller[some[longer]]
+    n = len(positions)
+    order = np.argsort((levels[max(levels)][positions].astype(np.int64) << 32) | np.arange(n))
+    length, source = np.zeros(n, np.int64), np.full(n, -1)
+    for side in (order, order[::-1]):
+        smaller = nearest_smaller(side)
+        some = smaller >= 0
+        own, other = side[some], side[smaller[some]]
+        shared = common_lengths(levels, positions[own], positions[other])
+        longer = shared > length[own]
+        length[own[longer]], source[own[longer]] = shared[longer], other[longer]
     return length, source
 
 
