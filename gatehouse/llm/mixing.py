@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatehouse.llm.common import map_arrow, read_text_table, text_blocks, written
+from gatehouse.llm.packing import default_tokenizer_file, ids_in_tasks
 from gatehouse.llm.shingles import PowerTable, word_hashes
 
 MARGINS = ("source", "lang", "topic")
 SHARES = tuple(f"{name}_{what}" for name in MARGINS for what in ("target", "share"))
 TOPICS = 8
-# Topic centres are fitted on at most this many documents, picked by a hash of their id.
-TOPIC_DOCUMENTS = 3000
+TOPIC_ROUNDS = 20
 DIMENSIONS = 256
 # Without given targets, a value's share is its share of tokens to this power.
 TEMPERING = 0.7
@@ -35,54 +35,82 @@ KEEP_SHARE = 0.8
 CELLS_PER_TASK = 1 << 20
 
 
-def _word_profiles(content: np.ndarray, offsets: np.ndarray, table: PowerTable) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's unit vector of hashed word counts, and its number of words."""
+def _word_profiles(content: np.ndarray, offsets: np.ndarray, table: PowerTable) -> np.ndarray:
+    """Each text's hashed word counts on a logarithmic scale, a byte for each."""
     words, _, first = word_hashes(content, offsets, table)
     count = np.diff(first)
     cell = np.repeat(np.arange(len(count)), count) * DIMENSIONS + (words % np.uint64(DIMENSIONS)).astype(np.int64)
-    out = np.log1p(np.bincount(cell, minlength=len(count) * DIMENSIONS).reshape(-1, DIMENSIONS))
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9), count
+    counts = np.bincount(cell, minlength=len(count) * DIMENSIONS).reshape(-1, DIMENSIONS)
+    return np.minimum(np.rint(np.log1p(counts) * 16), 255).astype(np.uint8)
 
 
-def topic_centres(docs: DataFrame, topics: int = TOPICS, documents: int = TOPIC_DOCUMENTS) -> np.ndarray:
-    """Spherical k-means over the word profiles of a bounded sample."""
-    sample = docs.select("doc_id").filter("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+def _unit_vectors(profiles: list[bytes]) -> np.ndarray:
+    rows = np.frombuffer(b"".join(profiles), np.uint8).reshape(-1, DIMENSIONS).astype(np.float64)
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+
+
+def document_profiles(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``(doc_id, source, lang, draw, tokens, profile)``: the token count and the word profile of each document."""
+    draw = F.pmod(F.xxhash64(F.lit(17), "doc_id", "text"), F.lit(1 << 40)) / float(1 << 40)
+    ids_here = ids_in_tasks(docs.sparkSession, tokenizer_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PowerTable()
+        table, ids = PowerTable(), ids_here()
         for batch in batches:
-            for _, _, content, offsets in text_blocks(batch.column(0)):
-                rows = _word_profiles(content, offsets, table)[0].astype(np.float32)
-                yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary())], ["profile"])
+            for a, b, content, offsets in text_blocks(batch.column(4)):
+                tokens = [len(ids.of_text(text)) // 4 for text in batch.column(4).slice(a, b - a).to_pylist()]
+                profiles = [row.tobytes() for row in _word_profiles(content, offsets, table)] or [bytes(DIMENSIONS)] * (b - a)
+                yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(a, b - a) for i in range(4)), pa.array(tokens, pa.int64()), pa.array(profiles, pa.binary())],
+                                                 ["doc_id", "source", "lang", "draw", "tokens", "profile"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return map_arrow(docs.select("doc_id", F.col("source").cast("string"), F.col("lang").cast("string"), draw.alias("draw"), "text"), run,
+                     f"doc_id {kind}, source string, lang string, draw double, tokens long, profile binary")
+
 
-    found = map_arrow(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text"), run, "profile binary").toArrow()
-    if not len(found):
+def topic_centres(profiles: DataFrame, topics: int = TOPICS) -> np.ndarray:
+    """Spherical k-means over the word profiles of all documents.
+
+    In each round, tasks sum their profiles by nearest centre, and only these
+    sums are merged. They are whole numbers, so that their order does not matter.
+    """
+    # One profile for each range of hashes: the start is the same in every run, and copies count once.
+    key = F.xxhash64("profile")
+    start = profiles.groupBy(F.pmod(key, F.lit(topics)).alias("part")).agg(F.min_by("profile", key).alias("profile")).orderBy("part").collect()
+    if not start:
         return np.zeros((1, DIMENSIONS))
-    points = np.stack([np.frombuffer(p, np.float32) for p in sorted(found["profile"].to_pylist())])
-    centres = points[np.random.default_rng(3).permutation(len(points))[:topics]]
-    for _ in range(20):
-        nearest = (points @ centres.T).argmax(1)
-        centres = np.stack([points[nearest == k].sum(0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
+    centres = _unit_vectors([row.profile for row in start])
+    for _ in range(TOPIC_ROUNDS):
+
+        def run(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(centres.shape, np.int64)
+            for batch in batches:
+                points = _unit_vectors(batch.column(0).to_pylist())
+                np.add.at(sums, (points @ centres.T).argmax(1), np.rint(points * (1 << 20)).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["cell", "total"])
+
+        found = map_arrow(profiles.select("profile"), run, "cell long, total long").groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+        sums = np.zeros(centres.size)
+        sums[found["cell"].to_numpy()] = found["total"].to_numpy()
+        sums = sums.reshape(centres.shape)
+        size = np.linalg.norm(sums, axis=1, keepdims=True)
+        before, centres = centres, np.where(size > 0, sums / np.maximum(size, 1), centres)
+        if np.abs(centres - before).max() < TOLERANCE:
+            break
     return centres
 
 
-def with_topics(docs: DataFrame, centres: np.ndarray) -> DataFrame:
-    """``(doc_id, source, lang, draw, topic, tokens)``: the nearest centre and the number of words of each document."""
-    draw = F.pmod(F.xxhash64(F.lit(17), "doc_id", "text"), F.lit(1 << 40)) / float(1 << 40)
+def with_topics(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    """``profiles`` with the nearest centre as ``topic`` instead of the profile."""
+    names = [c for c in profiles.columns if c != "profile"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PowerTable()
         for batch in batches:
-            for a, b, content, offsets in text_blocks(batch.column(4)):
-                profiles, count = _word_profiles(content, offsets, table)
-                part = [batch.column(i).slice(a, b - a) for i in range(4)]
-                yield pa.RecordBatch.from_arrays([*part, pa.array((profiles @ centres.T).argmax(1)), pa.array(count)],
-                                                 ["doc_id", "source", "lang", "draw", "topic", "tokens"])
+            topic = (_unit_vectors(batch.column(len(names)).to_pylist()) @ centres.T).argmax(1)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(topic)], [*names, "topic"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_arrow(docs.select("doc_id", F.col("source").cast("string"), F.col("lang").cast("string"), draw.alias("draw"), "text"), run,
-                     f"doc_id {kind}, source string, lang string, draw double, topic long, tokens long")
+    kinds = ", ".join(f"{c} {profiles.schema[c].dataType.simpleString()}" for c in names)
+    return map_arrow(profiles.select(*names, "profile"), run, f"{kinds}, topic long")
 
 
 def _aims(cells: DataFrame, name: str, own: DataFrame | None, tempering: float) -> DataFrame:
@@ -143,19 +171,22 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame] | None = None, temperin
     return cells.coalesce(tasks).select(*MARGINS, "tokens", "weight", *(f"{name}_target" for name in MARGINS), *reached)
 
 
-def mix_sources(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep_share: float = KEEP_SHARE) -> DataFrame:
+def mix_sources(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep_share: float = KEEP_SHARE,
+                tokenizer_file: str | None = None) -> DataFrame:
     """For each row of ``docs``: its combination, the probability it is taken with, and whether it is.
 
-    About ``keep_share`` of all tokens are taken. No document is taken twice, so
+    About ``keep_share`` of all tokens are taken, counted with ``tokenizer_file``
+    (by default the one that documents are packed with). No document is taken twice, so
     a combination short of its target is taken whole and others of its source,
     language and topic give the rest. The target and the reached share of each
     margin stand beside the row. Null sources and languages
-    are values of their own. A document without words has no weight to spend and
+    are values of their own. A document without text has no weight to spend and
     is taken as its combination's others are. Rows equal in id and text share
     their draw. Columns other than ``doc_id``, ``text``, ``source`` and ``lang``
     are not read.
     """
-    rows = written(with_topics(docs, topic_centres(docs)), "mixing_documents")
+    profiles = written(document_profiles(docs, tokenizer_file or default_tokenizer_file()), "mixing_profiles")
+    rows = written(with_topics(profiles, topic_centres(profiles)), "mixing_documents")
     cells = rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"))
     weights = rake(written(cells, "mixing_counts"), targets, keep_share=keep_share)
     total = weights.agg(F.sum("tokens")).first()[0] or 0

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +69,13 @@ class TokenIds:
         return np.array(ids, "<u4").tobytes()
 
 
+def ids_in_tasks(spark: SparkSession, tokenizer_file: str) -> Callable[[], TokenIds]:
+    """Gives a task its worker's :class:`TokenIds`; the file (a few MB) is read once and broadcast."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        vocabulary = spark.sparkContext.broadcast(f.read())
+    return lambda: kept_by_worker(f"token ids {tokenizer_file}", lambda: TokenIds(vocabulary.value))
+
+
 def _has_long_space(text: str) -> bool:
     return len(text) >= LONG_SPACE and any(m.end() - m.start() >= LONG_SPACE for m in re.finditer(r"\s+", text))
 
@@ -157,13 +164,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, e
 
     ``window`` must be a power of two.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())  # one tokenizer file, a few MB
+    ids_here = ids_in_tasks(docs.sparkSession, tokenizer_file)
     end = int(end_id).to_bytes(4, "little")
     schema = PIECE_SCHEMA.format(id_type=docs.schema[id_col].dataType.simpleString())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = kept_by_worker(f"token ids {tokenizer_file}", lambda: TokenIds(vocabulary.value))
+        tokens = ids_here()
         packer = Packer(window, TaskContext.get().partitionId() << 33)
         types = None
 
