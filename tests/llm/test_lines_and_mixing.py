@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from gatehouse.llm.lines import remove_repeated_lines
+from gatehouse.llm.lines import line_windows, remove_repeated_lines, repeated_chunks
 from gatehouse.llm.mixing import MARGINS, SHARES, mix_sources, rake
 
 NOTICE = "\n".join(f"made-up notice line {i}" for i in range(60))
@@ -41,6 +41,17 @@ def test_short_runs_and_the_ends_of_long_ones_go(spark):
     assert {r.doc_id: r.text for r in got} == expected
 
 
+def test_copies_are_cut_at_the_same_lines(spark):
+    notice = NOTICE.split("\n")
+    rows = [(1, ["a", *notice, "b"]), (2, ["c", "d", "e", *notice]), (3, [*notice[20:40], "f"]), (4, ["g", *notice[30:]])]
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in rows], "doc_id long, text string")
+    chunks = {i: set() for i, _ in rows}
+    for r in repeated_chunks(line_windows(docs)).collect():
+        chunks[r.doc_id].add("\n".join(dict(rows)[r.doc_id][r.first - 1:r.last]))
+    assert chunks[1] == chunks[2] and chunks[3] < chunks[1] and chunks[4] < chunks[1]
+    assert 4 <= len(chunks[1]) < 15
+
+
 def test_raking_meets_every_margin(spark):
     cells = spark.createDataFrame([(s, g, t, 1 + 7 * i * j + t) for i, s in enumerate("abc") for j, g in enumerate(["en", None]) for t in (0, 1)],
                                   "source string, lang string, topic long, tokens long")
