@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.changes.common import first_wins, path_requests, written
-from gatehouse.plans.sequence import edge_frame, node, replay_components, request_node, value_or_none
+from gatehouse.plans.joins import kept
+from gatehouse.plans.sequence import node, replay_components, value_or_none
 from gatehouse.sources.requests import is_integer_field, is_json_object, is_string_field
 from gatehouse.sources.tables import SCHEMAS, Tables
 
@@ -73,17 +74,15 @@ def device_edits(requests: DataFrame) -> DataFrame:
 
 def apply_device_edits(devices: DataFrame, reqs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Outcomes of edits in arrival order, and the devices afterwards."""
+    untouched = devices.join(reqs.select("id").dropDuplicates(), "id", "left_anti")
     rows = devices.select("id", *[F.col(f).alias(f"init_{f}") for f in
                                   ["sn", "device_name", "device_ip", "online_status", "firmware_version", "updated_at"]],
                           F.lit(True).alias("found"))
     reqs = reqs.join(rows, "id", "left").withColumn("found", F.coalesce("found", F.lit(False)))
-    untouched = devices.join(reqs.select("id").dropDuplicates(), "id", "left_anti")
     held = untouched.select(F.col("sn").alias("new_sn"), F.lit(True).alias("static_taken")).dropDuplicates()
     reqs = reqs.join(held, "new_sn", "left").withColumn("static_taken", F.coalesce("static_taken", F.lit(False)))
-    edges = (edge_frame(reqs, request_node(), node("dev", "id"))
-             .unionByName(edge_frame(reqs.filter("set_sn"), request_node(), node("sn", "new_sn")))
-             .unionByName(edge_frame(reqs.filter("found"), node("dev", "id"), node("sn", "init_sn"))))
-    outcomes = replay_components(reqs, edges, _patch_fold, PATCH_OUTCOME)
+    values = [node("sn", "init_sn"), node("sn", "new_sn", "ok AND set_sn AND NOT static_taken")]
+    outcomes = replay_components(reqs, values, _patch_fold, PATCH_OUTCOME)
     changed = ["sn", "device_name", "device_ip", "online_status", "firmware_version", "updated_at"]
     last = outcomes.filter(F.col("status") == "applied").groupBy("id").agg(
         F.max_by(F.struct(*changed), "request_id").alias("s"))
@@ -95,7 +94,7 @@ def apply_device_edits(devices: DataFrame, reqs: DataFrame) -> tuple[DataFrame,
 
 def patch_devices(devices: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Device edits: non-empty text fields and an integer status; serials stay unique."""
-    return apply_device_edits(devices, device_edits(requests))
+    return apply_device_edits(devices, kept(device_edits(requests), "device_edits"))
 
 
 def delete_devices(devices: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -18,7 +18,7 @@ from gatehouse.functions.ids import is_uuid, uuid_from
 from gatehouse.functions.text import non_empty
 from gatehouse.functions.times import HOUR_MINUTE, normalise_time
 from gatehouse.plans.joins import kept, look_up, settle_claims
-from gatehouse.plans.sequence import edge_frame, node, replay_components, request_node, value_or_none
+from gatehouse.plans.sequence import node, replay_components, value_or_none
 from gatehouse.sources.requests import (
     body_has, field_type, is_boolean_field, is_json_object, parse_body, route_requests,
 )
@@ -156,23 +156,20 @@ def member_edits(requests: DataFrame) -> DataFrame:
 
 def apply_member_edits(members: DataFrame, reqs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Outcomes of edits in arrival order, and the memberships afterwards."""
+    untouched = members.join(reqs.select("id").dropDuplicates(), "id", "left_anti").select(
+        "group_id", "user_id").dropDuplicates()
     rows = members.select("id", F.col("group_id").alias("init_group"), F.col("user_id").alias("init_user"),
                           F.col("is_allowed").alias("init_allowed"), F.lit(True).alias("found"))
     reqs = reqs.join(rows, "id", "left").withColumn("found", F.coalesce("found", F.lit(False)))
-    untouched = members.join(reqs.select("id").dropDuplicates(), "id", "left_anti").select(
-        "group_id", "user_id").dropDuplicates()
     held_new = untouched.select(F.col("group_id").alias("init_group"), F.col("user_id").alias("new_user"),
                                 F.lit(True).alias("new_static"))
     held_init = untouched.select(F.col("group_id").alias("init_group"), F.col("user_id").alias("init_user"),
                                  F.lit(True).alias("init_static"))
     reqs = reqs.join(held_new, ["init_group", "new_user"], "left").join(held_init, ["init_group", "init_user"], "left")
     reqs = reqs.fillna(False, ["new_static", "init_static"])
-    pair_new = F.concat_ws("|", F.col("init_group"), F.col("new_user"))
-    pair_init = F.concat_ws("|", F.col("init_group"), F.col("init_user"))
-    edges = (edge_frame(reqs, request_node(), node("m", "id"))
-             .unionByName(edge_frame(reqs.filter("found AND set_user"), request_node(), node("pair", pair_new)))
-             .unionByName(edge_frame(reqs.filter("found"), node("m", "id"), node("pair", pair_init))))
-    outcomes = replay_components(reqs, edges, _member_fold, PATCH_MEMBER_OUTCOME)
+    pair = lambda user: F.concat_ws("|", "init_group", user)
+    values = [node("pair", pair("init_user")), node("pair", pair("new_user"), "ok AND set_user AND NOT new_static")]
+    outcomes = replay_components(reqs, values, _member_fold, PATCH_MEMBER_OUTCOME)
     last = outcomes.filter(F.col("status") == "applied").groupBy("id").agg(
         F.max_by(F.struct("user_id", "is_allowed"), "request_id").alias("s"))
     table = members.join(last, "id", "left").select(
@@ -184,7 +181,7 @@ def apply_member_edits(members: DataFrame, reqs: DataFrame) -> tuple[DataFrame,
 
 def patch_memberships(members: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Membership edits; a resulting pair held by another membership is refused."""
-    return apply_member_edits(members, member_edits(requests))
+    return apply_member_edits(members, kept(member_edits(requests), "member_edits"))
 
 
 def delete_memberships(members: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -380,11 +377,11 @@ def apply_group_edits(groups: DataFrame, devices: DataFrame, reqs: DataFrame) ->
 
     ``devices`` may have a column ``gone``, the request that deleted the device.
     """
+    untouched = groups.join(reqs.select("id").dropDuplicates(), "id", "left_anti")
     rows = groups.select("id", *[F.col(f).alias(f"init_{f}") for f in
                                  ["group_name", "description", "is_active", "device_id", "updated_at"]],
                          F.lit(True).alias("found")).dropDuplicates(["id"])
     reqs = reqs.join(rows, "id", "left").withColumn("found", F.coalesce("found", F.lit(False)))
-    untouched = groups.join(reqs.select("id").dropDuplicates(), "id", "left_anti")
     reqs = reqs.join(untouched.select(F.col("group_name").alias("new_name"), F.lit(True).alias("name_static")).dropDuplicates(),
                      "new_name", "left")
     reqs = reqs.join(untouched.select(F.col("device_id").alias("new_device"), F.lit(True).alias("device_static"))
@@ -392,12 +389,11 @@ def apply_group_edits(groups: DataFrame, devices: DataFrame, reqs: DataFrame) ->
     known = with_gone(devices).select(F.col("id").alias("new_device"), "gone").dropDuplicates(["new_device"])
     reqs = reqs.join(known, "new_device", "left").withColumn("device_known", F.col("request_id") < F.col("gone")).drop("gone").fillna(
         False, ["name_static", "device_static", "device_known"])
-    edges = (edge_frame(reqs, request_node(), node("g", "id"))
-             .unionByName(edge_frame(reqs.filter("set_name"), request_node(), node("name", "new_name")))
-             .unionByName(edge_frame(reqs.filter("set_device"), request_node(), node("dev", "new_device")))
-             .unionByName(edge_frame(reqs.filter("found"), node("g", "id"), node("name", "init_group_name")))
-             .unionByName(edge_frame(reqs.filter("found"), node("g", "id"), node("dev", "init_device_id"))))
-    outcomes = replay_components(reqs, edges, _group_fold, PATCH_GROUP_OUTCOME)
+    # A name that an unedited group has is refused whatever else happens, so it links nothing; nor does the device asked for with it.
+    asks = "ok AND NOT invalid AND NOT (set_name AND name_static)"
+    values = [node("name", "init_group_name"), node("dev", "init_device_id"), node("name", "new_name", f"{asks} AND set_name"),
+              node("dev", "new_device", f"{asks} AND set_device AND device_known AND NOT device_static")]
+    outcomes = replay_components(reqs, values, _group_fold, PATCH_GROUP_OUTCOME)
     changed = ["group_name", "description", "is_active", "device_id", "updated_at"]
     last = outcomes.filter(F.col("status") == "applied").groupBy("id").agg(
         F.max_by(F.struct(*changed), "request_id").alias("s"))
@@ -409,7 +405,7 @@ def apply_group_edits(groups: DataFrame, devices: DataFrame, reqs: DataFrame) ->
 
 def patch_groups(groups: DataFrame, devices: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Group edits: trimmed unique names, cleared empty descriptions, moves to free devices."""
-    return apply_group_edits(groups, devices, group_edits(requests))
+    return apply_group_edits(groups, devices, kept(group_edits(requests), "group_edits"))
 
 
 def delete_groups(groups: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -243,3 +243,24 @@ def test_palm_payload_forms(spark):
     assert got[("b", "left")].reason == "undecodable" and got[("b", "left")].payload is None
     assert ("b", "right") not in got
     assert got[("b", "left")].file_name == "null_null_left_1796083200000.raw"
+
+
+def test_long_chain_of_group_edits_takes_few_stages(spark):
+    """Each group takes the name that the one before has just left; Spark's driver keeps track of every stage, so they must stay few."""
+    n = 60
+    groups_ = frame(spark, "access_groups", [{"id": f"g{i}", "group_name": f"n{i}", "device_id": f"d{i}", "is_active": True} for i in range(n)])
+    devices_ = frame(spark, "devices", [{"id": f"d{i}", "sn": f"s{i}", "online_status": 0} for i in range(n)])
+    edits = [("PUT", "/api/group/g0", {"group_name": "free"}, None)]
+    edits += [("PUT", f"/api/group/g{i}", {"group_name": f" n{i - 1} "}, None) for i in range(1, n)]
+    edits += [("PUT", "/api/group/g0", {"group_name": "n0"}, None), ("PUT", "/api/group/g0", {"group_name": f"n{n - 1}"}, None)]
+    context = spark.sparkContext
+    context.setJobGroup("group-edits", "a chain of group edits")
+    outcomes, table = group_changes.patch_groups(groups_, devices_, requests(spark, edits))
+    status = [r.status for r in outcomes.orderBy("request_id").collect()]
+    names = {r.id: r.group_name for r in table.collect()}
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("group-edits") for s in tracker.getJobInfo(job).stageIds}
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert status == ["applied"] * n + ["name_taken", "applied"]
+    assert names == {"g0": f"n{n - 1}"} | {f"g{i}": f"n{i - 1}" for i in range(1, n)}
+    assert len(stages) < 300, len(stages)
