@@ -42,7 +42,7 @@ from gatehouse.operators.presence import (
     DEFAULT_FIRMWARE, DEVICE_COLUMNS, heartbeat_events, heartbeat_posts, status_report_events, status_report_posts,
 )
 from gatehouse.plans.paging import rank_all
-from gatehouse.plans.sequence import ship_by_value
+from gatehouse.plans.sequence import batch_of, ship_by_value
 from gatehouse.sources.attachments import catalog_attachments, catalogue_rows, delete_attachments
 from gatehouse.sources.ingest import accepted_log_rows, pass_list_posts, scan_outcomes
 from gatehouse.sources.requests import parse_body, route_requests
@@ -134,10 +134,12 @@ def replay_devices(devices: DataFrame, req: DataFrame, cut: Cut) -> tuple[DataFr
 def _copied(rows: pd.DataFrame) -> pd.DataFrame:
     """Of the requests to copy a person to a device, in order, those that do not find the person there."""
     rows = rows.sort_values(["request_id", "position"])
-    until, kept = rows["stored_until"].iloc[0], []
-    for at, ends in zip(rows["request_id"], rows["ends"]):
-        kept.append(at >= until)
-        until = max(until, ends) if at >= until else until
+    until, kept = {}, []
+    for person, sn, at, ends, stored in zip(*[rows[c] for c in ["master_user_id", "sn", "request_id", "ends", "stored_until"]]):
+        free_from = until.setdefault((person, sn), stored)
+        kept.append(at >= free_from)
+        if at >= free_from:
+            until[person, sn] = max(free_from, ends)
     return rows[kept]
 
 
@@ -173,7 +175,7 @@ def replay_users(users: DataFrame, devices: DataFrame, serials: DataFrame, req:
     there = stored.filter("master_user_id IS NOT NULL").groupBy("master_user_id", "sn").agg(F.max("gone").alias("stored_until"))
     wanted = cut(with_end(wanted.drop("gone")).join(there, ["master_user_id", "sn"], "left").fillna(-1, ["stored_until"]))
     ship_by_value()
-    copies = cut(wanted.filter("master_user_id IS NOT NULL").groupBy("master_user_id", "sn").applyInPandas(_copied, wanted.schema).unionByName(
+    copies = cut(wanted.filter("master_user_id IS NOT NULL").groupBy(batch_of(wanted, "master_user_id", "sn")).applyInPandas(_copied, wanted.schema).unionByName(
         wanted.filter("master_user_id IS NULL")))
 
     # A copy is as its source was when it was asked for.

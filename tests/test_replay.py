@@ -14,10 +14,11 @@ import random
 import re
 from collections import Counter
 
+import pandas as pd
 import pytest
 from test_changes import UUID, _body, _date, _rows, _text
 
-from gatehouse.changes.replay import replay_request_log
+from gatehouse.changes.replay import _copied, replay_request_log
 from gatehouse.sources.tables import SCHEMAS, Tables
 
 WEEKDAYS = {"Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"}
@@ -299,3 +300,12 @@ def test_crowded_logs_equal_one_by_one(spark, seed, out_dir):
     for name, rows in _crowded_log(seed).items():
         spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(os.path.join(out_dir, f"{name}.parquet"))
     _compare(spark, out_dir, out_dir)
+
+
+def test_copies_of_many_people_in_one_batch():
+    """Each person and device is free from its own moment on, whoever else is in the batch."""
+    columns = ["request_id", "position", "master_user_id", "sn", "ends", "stored_until"]
+    rows = [(1, 0, "a", "s", 5, -1), (2, 0, "b", "s", 9, 3), (3, 0, "a", "t", 9, -1), (4, 0, "a", "s", 5, -1), (4, 1, "b", "s", 9, 3), (6, 0, "a", "s", 9, -1),
+            (7, 0, "b", "s", 9, 3)]
+    kept = _copied(pd.DataFrame(rows[::-1], columns=columns))
+    assert list(zip(kept["request_id"], kept["master_user_id"], kept["sn"])) == [(1, "a", "s"), (3, "a", "t"), (4, "b", "s"), (6, "a", "s")]
